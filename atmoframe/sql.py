@@ -138,10 +138,10 @@ FROM target_template t LEFT JOIN column_score s ON s.sample_id = t.sample_id
 SCORING_MISSING_REPORT = f"""
 WITH m AS (
   SELECT row_no, sample_id,
-         list_transform({_list(L.input_names, nan_for_null=False)}, v -> v IS NULL OR isnan(v)) AS flags
+         list_transform({_list(L.input_names, nan_for_null=False)}, lambda v: v IS NULL OR isnan(v)) AS flags
   FROM column_score
 )
-SELECT row_no, sample_id, len(list_filter(flags, f -> f))::INTEGER AS n_missing,
+SELECT row_no, sample_id, len(list_filter(flags, lambda f: f))::INTEGER AS n_missing,
        {_str_list(L.input_names)}[list_position(flags, true)] AS first_missing
 FROM m WHERE list_contains(flags, true)
 """
@@ -183,14 +183,14 @@ TO_LEVEL_SEQUENCE = f"""
 WITH s AS (SELECT row_no, {_list(L.input_names)} AS x FROM column_score)
 SELECT row_no,
        list_transform(range({L.levels}),
-                      l -> [{", ".join(f"x[{s + 1} + l]" for s in _STARTS)}] || x[{_SCALARS_AT + 1}:{_SCALARS_AT + len(L.input_scalars)}])
+                      lambda l: [{", ".join(f"x[{s + 1} + l]" for s in _STARTS)}] || x[{_SCALARS_AT + 1}:{_SCALARS_AT + len(L.input_scalars)}])
        AS seq
 FROM s
 """
 
 WEIGHT_TARGETS = f"""
 WITH w AS (SELECT {_list(L.target_names, nan_for_null=False)} AS w FROM target_template ORDER BY row_no LIMIT 1)
-SELECT row_no, list_transform(range({L.n_targets}), j -> ({_list(L.target_names)})[j + 1] * w.w[j + 1]) AS y
+SELECT row_no, list_transform(range({L.n_targets}), lambda j: ({_list(L.target_names)})[j + 1] * w.w[j + 1]) AS y
 FROM column_train, w
 """
 
@@ -201,7 +201,7 @@ def _values_sql(n_holdout: int) -> str:
 w AS (SELECT {_list(L.target_names, nan_for_null=False)} AS w FROM target_template ORDER BY row_no LIMIT 1),
 r AS (
   SELECT {_list(L.input_names)} || list_transform(range({L.n_targets}),
-           j -> ({_list(L.target_names)})[j + 1] * w.w[j + 1]) AS v
+           lambda j: ({_list(L.target_names)})[j + 1] * w.w[j + 1]) AS v
   FROM (SELECT *, row_number() OVER (ORDER BY row_no) - 1 AS i FROM column_train) t, w
   WHERE i >= {n_holdout}
 ),
