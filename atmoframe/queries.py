@@ -43,6 +43,8 @@ from atmoframe.plans.predict import (
     scored,
 )
 from atmoframe.plans.prepare import prepared, weighted_measures
+from atmoframe.plans.sgd import EPOCHS
+from atmoframe.plans.sgd import sgd_epochs as sgd_epochs_run
 from atmoframe.sources import chunks, submission, tfrecord
 from atmoframe.sources.tables import pack_inputs, pack_measures, read_table, weight_vector as weight_vector_of
 from atmoframe.workspace import new_folder
@@ -376,6 +378,15 @@ def fit_and_validate(spark: SparkSession, folder: str, preset: str = "kaggle", l
     return fit_and_validate_run(spark, table, snap, preset, L, lam)
 
 
+def sgd_epochs(spark: SparkSession, folder: str, preset: str = "kaggle", epochs: int = EPOCHS, seed: int = 42,
+               n_holdout: int = DEFAULT_HOLDOUT, replicas: int | None = None) -> DataFrame:
+    """Minibatch training of the linear model over shuffled batches with warm-up and cosine rates; one row per epoch."""
+    shards.preset_training_shards(preset)
+    table = prepared(spark, folder, n_holdout).examples(spark)
+    snap = ingested(spark, folder).examples(spark) if preset == "additional" else None
+    return sgd_epochs_run(spark, table, snap, preset, new_folder(spark, "sgd"), epochs, seed, replicas)
+
+
 # ---- snapshots -------------------------------------------------------------------------------
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:
