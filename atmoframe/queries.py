@@ -43,6 +43,7 @@ from atmoframe.plans.predict import (
     scored,
 )
 from atmoframe.plans.prepare import prepared, weighted_measures
+from atmoframe.operators.network import initial_weights, network_scores, weights_from_table
 from atmoframe.plans.sgd import EPOCHS
 from atmoframe.plans.sgd import sgd_epochs as sgd_epochs_run
 from atmoframe.sources import chunks, submission, tfrecord
@@ -387,6 +388,24 @@ def sgd_epochs(spark: SparkSession, folder: str, preset: str = "kaggle", epochs:
     return sgd_epochs_run(spark, table, snap, preset, new_folder(spark, "sgd"), epochs, seed, replicas)
 
 
+def column_network_score(spark: SparkSession, folder: str, weights_path: str | None = None,
+                         seed: int = 42, n_holdout: int = DEFAULT_HOLDOUT) -> DataFrame:
+    """Every scoring row through the convolution and attention network, in standardised and physical units.
+
+    ``weights_path`` names a saved weights table (see
+    ``atmoframe.operators.network.weights_table``); without one the network
+    runs with freshly initialised weights drawn from ``seed``.
+    """
+    from atmoframe.operators.scaling import destandardize as destandardize_rows
+    from atmoframe.plans.predict import scoring_inputs as inputs_of
+    weights = (weights_from_table(spark.read.parquet(weights_path)) if weights_path
+               else initial_weights(seed))
+    stats = _stats(spark, folder, n_holdout)
+    scored_rows = network_scores(inputs_of(_t(spark, folder, "column_score"), stats, L), weights)
+    return destandardize_rows(scored_rows.withColumn("p", F.col("pred")), stats).select(
+        "row_no", "sample_id", "pred", "p")
+
+
 # ---- snapshots -------------------------------------------------------------------------------
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:
