@@ -190,6 +190,39 @@ def gram_sums(df: DataFrame, n_in: int, n_out: int, x_col: str = "x", y_col: str
     return GramSums(n, sx, sy, xx, xy)
 
 
+def _solve_system(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``a \\ b`` as one Spark task.
+
+    The system's size is fixed by the layout (at most 556 unknowns).  It is
+    solved on an executor rather than in the driver process: multi-threaded
+    LAPACK in a process that hosts the Spark driver can deadlock, and the
+    driver should only coordinate.
+    """
+    import pyarrow as pa
+
+    spark = SparkSession.getActiveSession()
+    shared = spark.sparkContext.broadcast((a, b))
+
+    def run(batches):
+        for _ in batches:
+            pass
+        lhs, rhs = shared.value
+        sol = np.linalg.solve(lhs, rhs)
+        yield pa.RecordBatch.from_pydict({
+            "row": pa.array(list(range(sol.shape[0])), pa.int32()),
+            "vals": pa.array([r.tolist() for r in sol], pa.list_(pa.float64())),
+        })
+
+    try:
+        rows = spark.range(1, numPartitions=1).mapInArrow(run, "row int, vals array<double>").collect()
+    finally:
+        shared.unpersist()
+    out = np.zeros((a.shape[0], b.shape[1]))
+    for r in rows:
+        out[r["row"]] = r["vals"]
+    return out
+
+
 def ridge_solve(g: GramSums, lam: float) -> tuple[np.ndarray, np.ndarray]:
     """Coefficients (T, D) and intercepts (T,) minimising squared error + lam * |coef|^2.
 
@@ -207,7 +240,7 @@ def ridge_solve(g: GramSums, lam: float) -> tuple[np.ndarray, np.ndarray]:
     coef = np.zeros((g.sx.shape[0], g.sy.shape[0]))
     if active.any():
         a = cxx[np.ix_(active, active)] + lam * np.eye(int(active.sum()))
-        coef[active] = np.linalg.solve(a, cxy[active])
+        coef[active] = _solve_system(a, cxy[active])
     intercept = my - mx @ coef
     return coef.T, intercept
 

@@ -328,11 +328,12 @@ def _template_targets(spark: SparkSession, folder: str) -> list[str]:
     return [c for c in _t(spark, folder, "target_template").columns if c not in ("row_no", "sample_id")]
 
 
-def predict_submission(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+def predict_submission(spark: SparkSession, folder: str, out_dir: str | None = None,
+                       n_holdout: int = DEFAULT_HOLDOUT) -> DataFrame:
     """Corrected predictions in template order, also written as a headered CSV."""
     model = _model(spark, folder)
     template = _t(spark, folder, "target_template")
-    rows = corrected_predictions(_t(spark, folder, "column_score"), _stats(spark, folder), model, L)
+    rows = corrected_predictions(_t(spark, folder, "column_score"), _stats(spark, folder, n_holdout), model, L)
     ordered = in_template_order(template, rows)
     out = out_dir or new_folder(spark, "submission")
     wide = submission.materialise(spark, ordered, out)
@@ -473,15 +474,16 @@ def resume_state(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- record files and pieces --------------------------------------------------------------------
 
-def tfrecord_write(spark: SparkSession, folder: str) -> DataFrame:
+def tfrecord_write(spark: SparkSession, folder: str, n_holdout: int = DEFAULT_HOLDOUT) -> DataFrame:
     """Each shard of table examples written as one record file."""
-    return tfrecord.write_shards(prepared(spark, folder).examples(spark), new_folder(spark, "tfrecord"))
+    return tfrecord.write_shards(prepared(spark, folder, n_holdout).examples(spark), new_folder(spark, "tfrecord"))
 
 
-def tfrecord_read(spark: SparkSession, folder: str, shard_list: list[int] | None = None) -> DataFrame:
+def tfrecord_read(spark: SparkSession, folder: str, shard_list: list[int] | None = None,
+                  n_holdout: int = DEFAULT_HOLDOUT) -> DataFrame:
     """Record files of table examples read back into fixed-length arrays."""
     out = new_folder(spark, "tfrecord")
-    tfrecord.write_shards(prepared(spark, folder).examples(spark), out)
+    tfrecord.write_shards(prepared(spark, folder, n_holdout).examples(spark), out)
     return tfrecord.read_shards(spark, out, shard_list, L)
 
 
