@@ -21,7 +21,7 @@ Plan:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,9 +53,15 @@ def is_complete(field_values: Column, dims: Column) -> Column:
 
 
 def latest_downloads(sv: DataFrame) -> DataFrame:
-    """Each path by its latest download only: rows with its greatest fetched_at, one per variable."""
-    latest = sv.groupBy("path").agg(F.max("fetched_at").alias("_latest"))
-    return (sv.join(latest, "path")
+    """Each path by its latest download only: rows with its greatest fetched_at, one per variable.
+
+    The window partitions by ``path`` alone, so the rows are shuffled once:
+    hash partitioning on ``path`` already satisfies the per-variable dedup here
+    and the per-file grouping of ``files``.  A partition holds whole files
+    (a few dozen variables per download), never a hot key.
+    """
+    latest = F.max("fetched_at").over(Window.partitionBy("path"))
+    return (sv.withColumn("_latest", latest)
             .where(F.col("fetched_at") == F.col("_latest"))
             .drop("_latest")
             .dropDuplicates(["path", "var_name"]))
