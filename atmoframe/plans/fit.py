@@ -1,6 +1,6 @@
 """Model fitting jobs: a ridge-regularised linear map and one training run.
 
-The linear map replaces the reference network for training purposes: it has
+The linear map stands in for the column network when training: it has
 the same inputs, outputs and loss (mean squared error in standardised space)
 and is fitted exactly from distributed sufficient statistics.
 """
