@@ -8,6 +8,7 @@ codegen): nothing here runs Python per row.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -44,19 +45,71 @@ def ieee_div(num: Column, den: Column) -> Column:
             .otherwise(num / den))
 
 
+# Wide expressions are written as one SQL expression (or one string literal
+# that is split and cast) rather than built element by element: each Column
+# made in Python is a round trip to the JVM, and a 556-column pack built that
+# way costs seconds of planning.  Constant folding turns the literal forms
+# into plain literal arrays, so execution is the same.
+
+_SEP = "\x1f"
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def pack(cols: Sequence[str]) -> Column:
     """Pack named columns into one ``array<double>``, null read as NaN."""
-    return F.array(*[null_to_nan(F.col(f"`{c}`")) for c in cols])
+    items = ", ".join(f"coalesce(CAST({_quoted(c)} AS DOUBLE), CAST('NaN' AS DOUBLE))" for c in cols)
+    return F.expr(f"array({items})").cast("array<double>")
 
 
 def pack_raw(cols: Sequence[str]) -> Column:
     """Pack named columns into one ``array<double>``, nulls kept."""
-    return F.array(*[F.col(f"`{c}`").cast("double") for c in cols])
+    return F.expr("array(" + ", ".join(f"CAST({_quoted(c)} AS DOUBLE)" for c in cols) + ")").cast("array<double>")
+
+
+def _double_text(v: float) -> str:
+    if math.isnan(v):
+        return "NaN"
+    if math.isinf(v):
+        return "Infinity" if v > 0 else "-Infinity"
+    return repr(v)
 
 
 def double_array_lit(values: Sequence[float]) -> Column:
-    """A literal ``array<double>``; NaN and infinities are kept."""
-    return F.array(*[F.lit(float(v)) for v in values]).cast("array<double>")
+    """A literal ``array<double>``; NaN and infinities are kept, every value exactly."""
+    if len(values) == 0:
+        return F.array().cast("array<double>")
+    text = ",".join(_double_text(float(v)) for v in values)
+    return F.split(F.lit(text), ",").cast("array<double>")
+
+
+def nullable_double_array_lit(values: Sequence[float | None]) -> Column:
+    """A literal ``array<double>`` where ``None`` is null."""
+    items = ", ".join("CAST(NULL AS DOUBLE)" if v is None else f"CAST('{_double_text(float(v))}' AS DOUBLE)"
+                      for v in values)
+    return F.expr(f"array({items})").cast("array<double>")
+
+
+def string_array_lit(values: Sequence[str]) -> Column:
+    """A literal ``array<string>``."""
+    if len(values) == 0:
+        return F.array().cast("array<string>")
+    if any(_SEP in v for v in values):
+        raise ValueError("string literal holds the separator character")
+    return F.split(F.lit(_SEP.join(values)), _SEP, -1)
+
+
+def int_array_lit(values: Sequence[int | None]) -> Column:
+    """A literal ``array<int>`` where ``None`` is null."""
+    items = ", ".join("CAST(NULL AS INT)" if v is None else f"CAST({int(v)} AS INT)" for v in values)
+    return F.expr(f"array({items})").cast("array<int>")
+
+
+def bool_array_lit(values: Sequence[bool]) -> Column:
+    """A literal ``array<boolean>``."""
+    return F.expr("array(" + ", ".join("true" if v else "false" for v in values) + ")").cast("array<boolean>")
 
 
 def standardize_array(arr: Column, mean: Sequence[float], scale: Sequence[float]) -> Column:

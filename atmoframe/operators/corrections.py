@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from atmoframe.functions.arrays import nan_lit
+from atmoframe.functions.arrays import bool_array_lit, int_array_lit, nan_lit
 from atmoframe.layout import DEFAULT_LAYOUT, Layout
 
 
@@ -27,14 +27,14 @@ def _source_positions(layout: Layout) -> Column:
     src = [-1] * layout.n_targets
     for t, i in layout.water_pairs:
         src[t] = i
-    return F.array(*[F.lit(v) for v in src])
+    return int_array_lit(src)
 
 
 def _override_flags(layout: Layout) -> Column:
     flags = [False] * layout.n_targets
     for t in layout.prediction_override_targets:
         flags[t] = True
-    return F.array(*[F.lit(v) for v in flags])
+    return bool_array_lit(flags)
 
 
 def _state(x: Column, src: Column, j: Column) -> Column:

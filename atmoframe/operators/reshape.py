@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from atmoframe.functions.arrays import int_array_lit, string_array_lit
 from atmoframe.layout import DEFAULT_LAYOUT, Layout
 
 
@@ -80,9 +81,9 @@ def fold_outputs(a: Column, layout: Layout = DEFAULT_LAYOUT) -> Column:
 def unpack_levels(df: DataFrame, y: str = "y", layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """``row_no, name, variable, level, value``: one row per row and target position."""
     info = layout.position_info[layout.n_inputs:]
-    names = F.array(*[F.lit(i["name"]) for i in info])
-    variables = F.array(*[F.lit(i["variable"]) for i in info])
-    levels = F.array(*[F.lit(i["level"]).cast("int") for i in info])
+    names = string_array_lit([i["name"] for i in info])
+    variables = string_array_lit([i["variable"] for i in info])
+    levels = int_array_lit([i["level"] for i in info])
     return (df.select("row_no", F.posexplode(y).alias("_pos", "value"))
             .select("row_no", F.get(names, F.col("_pos")).alias("name"),
                     F.get(variables, F.col("_pos")).alias("variable"),
@@ -91,6 +92,6 @@ def unpack_levels(df: DataFrame, y: str = "y", layout: Layout = DEFAULT_LAYOUT)
 
 def long_targets(df: DataFrame, arr: str, targets: list[str], keys: list[str], value: str = "value") -> DataFrame:
     """One row per row and target of an array column, with the target's name."""
-    names = F.array(*[F.lit(t) for t in targets])
+    names = string_array_lit(targets)
     return (df.select(*keys, F.posexplode(arr).alias("_pos", value))
             .select(*keys, F.get(names, F.col("_pos")).alias("target"), value))

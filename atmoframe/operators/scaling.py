@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 from atmoframe.functions.arrays import (
     destandardize_array,
     double_array_lit,
+    int_array_lit,
     is_missing,
     multiply_array,
     nan_lit,
+    nullable_double_array_lit,
     sanitize_to_float,
     standardize_array,
+    string_array_lit,
 )
 from atmoframe.layout import DEFAULT_LAYOUT, Layout
 
@@ -31,11 +34,11 @@ STATS_COLUMNS = ["pos", "name", "role", "grp", "level", "n", "mean", "std", "sca
 
 
 def _str_array_lit(values: list[str]) -> Column:
-    return F.array(*[F.lit(v) for v in values])
+    return string_array_lit(values)
 
 
 def _int_array_lit(values: list[int | None]) -> Column:
-    return F.array(*[F.lit(v).cast("int") for v in values])
+    return int_array_lit(values)
 
 
 def column_stats(values: DataFrame, layout: Layout = DEFAULT_LAYOUT, col: str = "v") -> DataFrame:
@@ -80,7 +83,7 @@ def scale_expr(pos: Column, std: Column, layout: Layout = DEFAULT_LAYOUT) -> Col
     """The divisor of a position: its std, floored for some groups, fixed at the override positions."""
     floors = dict(layout.group_floors)
     floor_by_pos = [floors.get(info["grp"]) for info in layout.position_info]
-    floor = F.get(F.array(*[F.lit(f).cast("double") for f in floor_by_pos]), pos)
+    floor = F.get(nullable_double_array_lit(floor_by_pos), pos)
     override = pos.isin(layout.scale_override_positions)
     return (F.when(override, F.lit(layout.scale_override_value))
             .when(F.isnan(std) | std.isNull(), nan_lit())

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from atmoframe.functions.arrays import string_array_lit
 from atmoframe.layout import DEFAULT_LAYOUT, Layout
 
 LINEAR_MODEL_SCHEMA = T.StructType([
@@ -112,7 +113,7 @@ def mse_by(scored: DataFrame, group: str, n_targets: int) -> DataFrame:
 
 def per_target_mse(scored: DataFrame, targets: list[str]) -> DataFrame:
     """``pos, target, rows, mse`` per target (partial aggregation over at most 368 keys per task)."""
-    names = F.array(*[F.lit(t) for t in targets])
+    names = string_array_lit(targets)
     return (scored.select(F.posexplode(squared_errors(F.col("pred"), F.col("y"))).alias("pos", "se"))
             .groupBy("pos")
             .agg(F.count(F.lit(1)).alias("rows"), F.avg("se").alias("mse"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from atmoframe.functions.arrays import is_missing, pack_raw
+from atmoframe.functions.arrays import is_missing, pack_raw, string_array_lit
 from atmoframe.layout import DEFAULT_LAYOUT, Layout
 
 LAYOUT_CHECK_SCHEMA = T.StructType([
@@ -72,7 +72,7 @@ def require_layout(tables: dict[str, DataFrame], layout: Layout = DEFAULT_LAYOUT
 
 def scoring_missing_report(score: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """``row_no, sample_id, n_missing, first_missing`` for scoring rows with a null or NaN input."""
-    names = F.array(*[F.lit(n) for n in layout.input_names])
+    names = string_array_lit(layout.input_names)
     flags = F.transform(pack_raw(layout.input_names), lambda v: is_missing(v))
     with_flags = score.select("row_no", "sample_id", flags.alias("_m"))
     n_missing = F.size(F.filter("_m", lambda b: b)).cast("int")

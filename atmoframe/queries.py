@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atmoframe.functions.arrays import is_missing, pack_raw
+from atmoframe.functions.arrays import is_missing, pack_raw, string_array_lit
 from atmoframe.layout import DEFAULT_LAYOUT as L
 from atmoframe.operators import reshape, shards, snapshots, training_log
 from atmoframe.operators.corrections import clamp_values, correction_flags, override_values
@@ -309,7 +309,7 @@ def correction_counts(spark: SparkSession, folder: str) -> DataFrame:
     flags = rows.select(F.posexplode(F.arrays_zip(correction_flags(F.col("p"), F.col("raw"), L).alias("f"),
                                                   F.col("value").alias("v"))).alias("pos", "e"))
     water = [t for t, _ in L.water_pairs]
-    names = F.array(*[F.lit(t) for t in model.targets])
+    names = string_array_lit(model.targets)
     return (flags.where(F.col("pos").isin(water))
             .groupBy("pos")
             .agg(F.count(F.lit(1)).alias("n_rows"),
