@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atmoframe.llm import hilbert, hosts, near, overlap, packing, token_files
+from atmoframe.llm import hilbert, hosts, lattice, near, overlap, packing, pages, ranking, secrets, token_files
 from atmoframe.workspace import join_path, new_folder
 
 
@@ -59,3 +59,30 @@ def host_rules(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that each document belongs to: texts with four fifths of their five-word runs in common."""
     return near.join_similar(table(spark, folder, "documents"))
+
+
+def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability of every text under a word and piece model learnt from six sevenths of the documents."""
+    return lattice.score_texts(table(spark, folder, "documents"), vocabulary("byte_bpe_50k.json"),
+                               "crc32(CAST(doc_id AS STRING)) % 7 = 2")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every text, by a ranking learnt from four fifths of the labels."""
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    held_out = F.coalesce(F.expr("crc32(CAST(doc_id AS STRING)) % 5 = 0"), F.lit(False))
+    model = ranking.learn(docs, labels.where(~held_out))
+    return docs.select("doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("score")).withColumn(
+        "predicted", (F.col("score") >= ranking.CUT).cast("int"))
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """What looks like a credential in the documents, and whether the forest takes it for one; its text is hashed."""
+    found = secrets.scan(table(spark, folder, "documents"), secrets.train(secrets.starter_findings(spark)))
+    return found.select("doc_id", "start", F.length("candidate").alias("length"),
+                        F.sha2("candidate", 256).alias("candidate_sha256"), "chance", "is_secret")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page, without what surrounds it."""
+    return pages.extract(table(spark, folder, "pages"))
