@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import json
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from atmoframe.llm.text import slices, text_buffer
+from atmoframe.llm.text import read_pieces, slices, text_buffer
 from atmoframe.workspace import new_folder
 
 #: The token that closes each text; no word holds white space.
@@ -70,16 +69,6 @@ def count_words(docs: DataFrame, languages: int) -> DataFrame:
     ).withColumn("n", F.aggregate("by_language", F.lit(0).cast("long"), lambda a, x: a + x))
 
 
-def read_pieces(path: str) -> list[bytes]:
-    """The byte strings of a byte-level tokenizer's vocabulary, where every byte stands for a printable character."""
-    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    hidden = [b for b in range(256) if b not in shown]
-    table = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
-    with open(path, encoding="utf-8") as f:
-        vocabulary = json.load(f)["model"]["vocab"]
-    return [bytes(table[c] for c in piece) for piece in vocabulary if all(c in table for c in piece)]
-
-
 class Lattice:
     """The pieces of a vocabulary that have at most eight bytes, and the log probability of each.
 
@@ -87,7 +76,7 @@ class Lattice:
     looked up at once.  Piece 0 closes a word.
     """
 
-    def __init__(self, pieces: list[bytes]) -> None:
+    def __init__(self, pieces: Iterable[bytes]) -> None:
         pieces = sorted({p for p in pieces if 0 < len(p) <= 8}, key=lambda p: (len(p), int.from_bytes(p, "little")))
         keys = np.array([int.from_bytes(p, "little") for p in pieces], np.uint64)
         sizes = np.array([len(p) for p in pieces])

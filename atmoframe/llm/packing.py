@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from atmoframe.llm.text import WordTokenizer, slices
+from atmoframe.llm.text import ByteTokenizer, slices
 
 SCHEMA = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 
@@ -35,7 +35,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 0, longest: int = 1024)
         raise ValueError("the longest sequence must be a power of two")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = WordTokenizer(tokenizer, keeps_spaces=True, end_id=end_id)
+        tokens = ByteTokenizer(tokenizer, end_id)
         task, seen = TaskContext.get().partitionId(), np.zeros(64, np.int64)
         for batch, texts in slices(batches):
             ids, at = tokens.encode(texts)

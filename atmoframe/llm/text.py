@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -84,48 +86,81 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return mix((sums[ends] - sums[starts]) * back[starts] + (ends - starts).astype(np.uint64)), words
 
 
-#: Two adjacent characters of white space, of which a pre-tokenizer may join the first to others.
-_GAP = r"[\s\x0b\x{85}\p{Z}][\s\x0b\x{85}\p{Z}]"
+#: How byte-level tokenizers of this kind cut a text before they merge bytes.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def read_pieces(path: str) -> dict[bytes, int]:
+    """The byte strings of a byte-level tokenizer's vocabulary and their ids; the file shows each byte as a character."""
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in shown]
+    table = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    with open(path, encoding="utf-8") as f:
+        file = json.load(f)
+    added = {t["id"] for t in file["added_tokens"]}
+    return {bytes(table[c] for c in piece): i for piece, i in file["model"]["vocab"].items() if i not in added}
+
+
+class ByteTokenizer:
+    """Token ids under a byte-level vocabulary whose ids follow the order of its merges."""
+
+    def __init__(self, path: str, end_id: int) -> None:
+        import tiktoken
+
+        self.coding = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=read_pieces(path), special_tokens={})
+        self.end_id = end_id
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids (uint32) of all texts, each closed by the end id, and the len + 1 offsets between texts."""
+        ids = [np.array([*self.coding.encode_ordinary(t), self.end_id], np.uint32) for t in texts.to_pylist()]
+        return np.concatenate(ids), np.cumsum([0, *map(len, ids)])
+
+
+#: Distinct words whose ids a tokenizer keeps at most, and bytes of text that it works on at a time.
+KEPT_WORDS, TOKEN_BYTES = 1_000_000, 8 << 20
 
 
 class WordTokenizer:
-    """Token ids of whole texts, with every distinct word of a slice encoded once.
+    """Token ids under a vocabulary of lower-case words that drops white space.
 
-    Both kinds of tokenizer used here cut a text at a single space before they merge symbols, so a text's ids
-    are its words' ids in turn.  ``keeps_spaces`` says that a space belongs to the word after it; a text with
-    two adjacent white-space characters is then encoded whole.
+    A text's ids are its words' ids in turn, so each distinct word is encoded once as long as it is kept.
     """
 
-    def __init__(self, path: str, keeps_spaces: bool, end_id: int) -> None:
+    def __init__(self, path: str, end_id: int) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core already
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.keeps_spaces = keeps_spaces
+        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.end_id = end_id
+        self.words, self.sizes, self.flat = pa.array([], pa.string()), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+
+    def _known(self, words: pa.Array) -> np.ndarray:
+        """Where the ids of each of some distinct words are kept; words not met before are encoded first."""
+        place = pc.index_in(words, self.words)
+        new = words.filter(pc.is_null(place))
+        if len(new):
+            if len(self.words) + len(new) > KEPT_WORDS:
+                new, self.words, self.sizes, self.flat = words, words.slice(0, 0), self.sizes[:0], self.flat[:0]
+            ids = [e.ids for e in self.tokenizer.encode_batch_fast(new.to_pylist(), add_special_tokens=False)]
+            sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+            self.words, self.sizes = pa.concat_arrays([self.words, new]), np.append(self.sizes, sizes)
+            self.flat = np.append(self.flat, np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum())))
+            place = pc.index_in(words, self.words)
+        return np.asarray(place).astype(np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids (uint32) of all texts, each closed by the end id, and the len + 1 offsets between texts."""
-        whole = pc.match_substring_regex(texts, _GAP) if self.keeps_spaces else pa.array(np.zeros(len(texts), bool))
-        pieces = pc.split_pattern(pc.if_else(whole, pa.scalar("", texts.type), texts), " ")
+        # Capitals and a word's last mark make no other tokens, only more distinct words.
+        texts = pc.replace_substring_regex(pc.ascii_lower(texts.cast(pa.string())), r"([a-z])([.,])(\s|$)", r"\1 \2\3")
+        pieces = pc.split_pattern(texts, " ")
         at = np.asarray(pieces.offsets).astype(np.int64)
         at -= at[0]
         coded = pieces.flatten().dictionary_encode()
-        words = coded.dictionary.to_pylist()
-        entry = np.asarray(coded.indices).astype(np.int64)
-        first = [t if w else None for t, w in zip(texts.to_pylist(), whole.to_pylist(), strict=True)] if pc.any(
-            whole).as_py() else [None] * len(texts)
-        first = [words[entry[a]] if t is None else t for a, t in zip(at[:-1], first, strict=True)]
-        entry[at[:-1]] = len(words) + np.arange(len(texts))
-        if self.keeps_spaces:
-            words = [" " + w for w in words]
-        ids = [e.ids for e in self.tokenizer.encode_batch(words + first, add_special_tokens=False)] + [[self.end_id]]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter((i for x in ids for i in x), np.uint32, int(sizes.sum()))
-        entry = np.insert(entry, at[1:], len(ids) - 1)
+        entry = self._known(coded.dictionary)[np.asarray(coded.indices)]
+        entry = np.insert(entry, at[1:], len(self.sizes))
+        sizes, flat = np.append(self.sizes, 1), np.append(self.flat, np.uint32(self.end_id))
         n = sizes[entry]
         ends = np.cumsum(n)
-        from_ = np.concatenate(([0], np.cumsum(sizes)[:-1]))[entry]
-        out = flat[np.repeat(from_ - (ends - n), n) + np.arange(int(ends[-1]) if len(ends) else 0)]
+        out = flat[np.repeat((np.cumsum(sizes) - sizes)[entry] - (ends - n), n) + np.arange(int(ends[-1]) if len(ends) else 0)]
         return out, np.concatenate(([0], ends[at[1:] + np.arange(len(texts))]))

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atmoframe.llm.text import WordTokenizer, slices
+from atmoframe.llm.text import TOKEN_BYTES, WordTokenizer, slices
 from atmoframe.workspace import join_path
 
 #: Sequences in a record batch.
@@ -44,7 +44,7 @@ def write_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 1, l
     from pyarrow import fs
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, task = WordTokenizer(tokenizer, keeps_spaces=False, end_id=end_id), TaskContext.get()
+        tokens, task = WordTokenizer(tokenizer, end_id), TaskContext.get()
         name = join_path(folder, f"part-{task.partitionId():06d}-{uuid.uuid4().hex}")
         store, path = fs.FileSystem.from_uri(name)
         n_docs = n_tokens = 0
@@ -52,7 +52,7 @@ def write_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 1, l
         with (store.open_output_stream(path + ".arrow") as a, pa.ipc.new_file(a, layout(length)) as sequences,
               store.open_output_stream(path + ".docs") as b,
               pa.ipc.new_file(b, pa.schema([("doc_id", pa.int64())])) as names):
-            for batch, texts in slices(batches):
+            for batch, texts in slices(batches, limit=TOKEN_BYTES):
                 ids, at = tokens.encode(texts)
                 mask = np.ones(len(ids), np.uint8)
                 mask[at[1:] - 1] = 2
