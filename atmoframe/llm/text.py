@@ -90,11 +90,17 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: The character that byte-level vocabularies show for each byte: itself if it can be printed, else one from 256 on.
+_PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
+SHOWN = {b: b for b in _PRINTED} | {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTED)}
+
+#: Words of small letters alone, which no tokenizer changes or cuts before it merges their bytes.
+PLAIN = "^[a-zß-öø-ÿ]+$"
+
+
 def read_pieces(path: str) -> dict[bytes, int]:
     """The byte strings of a byte-level tokenizer's vocabulary and their ids; the file shows each byte as a character."""
-    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    hidden = [b for b in range(256) if b not in shown]
-    table = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    table = {chr(c): b for b, c in SHOWN.items()}
     with open(path, encoding="utf-8") as f:
         file = json.load(f)
     added = {t["id"] for t in file["added_tokens"]}
@@ -142,7 +148,11 @@ class WordTokenizer:
         if len(new):
             if len(self.words) + len(new) > KEPT_WORDS:
                 new, self.words, self.sizes, self.flat = words, words.slice(0, 0), self.sizes[:0], self.flat[:0]
-            ids = [e.ids for e in self.tokenizer.encode_batch_fast(new.to_pylist(), add_special_tokens=False)]
+            new = pa.concat_arrays([new.filter(plain := pc.match_substring_regex(new, PLAIN)), new.filter(pc.invert(plain))])
+            k, texts = pc.sum(plain).as_py() or 0, new.to_pylist()
+            merge = self.tokenizer.model.tokenize
+            ids = [[t.id for t in merge(w.encode().decode("latin-1").translate(SHOWN))] for w in texts[:k]]
+            ids += [e.ids for e in self.tokenizer.encode_batch_fast(texts[k:], add_special_tokens=False)]
             sizes = np.fromiter(map(len, ids), np.int64, len(ids))
             self.words, self.sizes = pa.concat_arrays([self.words, new]), np.append(self.sizes, sizes)
             self.flat = np.append(self.flat, np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum())))
@@ -152,7 +162,7 @@ class WordTokenizer:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids (uint32) of all texts, each closed by the end id, and the len + 1 offsets between texts."""
         # Capitals and a word's last mark make no other tokens, only more distinct words.
-        texts = pc.replace_substring_regex(pc.ascii_lower(texts.cast(pa.string())), r"([a-z])([.,])(\s|$)", r"\1 \2\3")
+        texts = pc.replace_substring_regex(pc.ascii_lower(texts.cast(pa.string())), r"([a-zß-öø-ÿ])([.,])(\s|$)", r"\1 \2\3")
         pieces = pc.split_pattern(texts, " ")
         at = np.asarray(pieces.offsets).astype(np.int64)
         at -= at[0]

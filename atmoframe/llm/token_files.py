@@ -1,9 +1,9 @@
 """Store token ids as Arrow files of equal-length sequences with masks, and read documents back from them.
 
-A file holds record batches of two fixed-size lists, ``ids`` (uint32) and ``mask`` (uint8), so sequence k of a
-memory-mapped file is found by arithmetic and read without a copy.  In the mask 1 is a token, 2 the last token
-of a document and 0 padding, which only a file's last sequence has.  Beside each file lies one with the
-documents' ids, in the order of their tokens.
+A file holds record batches of two fixed-size lists, ``ids`` (uint16, or uint32 for a larger vocabulary) and
+``mask`` (uint8), so sequence k of a memory-mapped file is found by arithmetic and read without a copy.  In the
+mask 1 is a token, 2 the last token of a document and 0 padding, which only a file's last sequence has.  Beside
+each file lies one with the documents' ids, in the order of their tokens.
 """
 
 from __future__ import annotations
@@ -25,13 +25,13 @@ from atmoframe.workspace import join_path
 BATCH = 1024
 
 
-def layout(length: int) -> pa.Schema:
-    return pa.schema([("ids", pa.list_(pa.uint32(), length)), ("mask", pa.list_(pa.uint8(), length))])
+def layout(length: int, kind: type = np.uint32) -> pa.Schema:
+    return pa.schema([("ids", pa.list_(pa.from_numpy_dtype(kind), length)), ("mask", pa.list_(pa.uint8(), length))])
 
 
 def _batch(ids: np.ndarray, mask: np.ndarray, length: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.FixedSizeListArray.from_arrays(pa.array(x), length) for x in (ids, mask)],
-                                      schema=layout(length))
+                                      schema=layout(length, ids.dtype))
 
 
 def write_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 1, length: int = 1024) -> DataFrame:
@@ -48,8 +48,9 @@ def write_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 1, l
         name = join_path(folder, f"part-{task.partitionId():06d}-{uuid.uuid4().hex}")
         store, path = fs.FileSystem.from_uri(name)
         n_docs = n_tokens = 0
-        rest = np.zeros(0, np.uint32), np.zeros(0, np.uint8)
-        with (store.open_output_stream(path + ".arrow") as a, pa.ipc.new_file(a, layout(length)) as sequences,
+        kind = np.uint16 if max(end_id, tokens.tokenizer.get_vocab_size() - 1) < 1 << 16 else np.uint32
+        rest = np.zeros(0, kind), np.zeros(0, np.uint8)
+        with (store.open_output_stream(path + ".arrow") as a, pa.ipc.new_file(a, layout(length, kind)) as sequences,
               store.open_output_stream(path + ".docs") as b,
               pa.ipc.new_file(b, pa.schema([("doc_id", pa.int64())])) as names):
             for batch, texts in slices(batches, limit=TOKEN_BYTES):
@@ -58,7 +59,7 @@ def write_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 1, l
                 mask[at[1:] - 1] = 2
                 names.write_batch(pa.RecordBatch.from_arrays([batch.column(0)], ["doc_id"]))
                 n_docs, n_tokens = n_docs + len(texts), n_tokens + len(ids)
-                rest = np.concatenate((rest[0], ids)), np.concatenate((rest[1], mask))
+                rest = np.concatenate((rest[0], ids.astype(kind))), np.concatenate((rest[1], mask))
                 while len(rest[0]) >= length * BATCH:
                     sequences.write_batch(_batch(*(x[:length * BATCH] for x in rest), length))
                     rest = rest[0][length * BATCH:], rest[1][length * BATCH:]
@@ -99,7 +100,7 @@ def read_documents(spark: SparkSession, files: DataFrame) -> DataFrame:
                     batch = file.get_batch(k)
                     ids, mask = (np.asarray(batch.column(i).flatten()) for i in range(2))
                     ends = np.flatnonzero(mask == 2) + 1
-                    raw, begin = memoryview(ids.astype("<u4", copy=False)).cast("B"), 0
+                    raw, begin = memoryview(ids.astype("<u4")).cast("B"), 0
                     for end in ends.tolist():
                         sums.append(zlib.crc32(raw[4 * begin:4 * end], crc))
                         sizes.append(size + end - begin)
