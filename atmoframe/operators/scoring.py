@@ -63,15 +63,20 @@ class LinearModel:
 def linear_forward(x: np.ndarray, coef: np.ndarray, intercept: np.ndarray) -> np.ndarray:
     """``x @ coef.T + intercept`` where a NaN or infinite input multiplies every coefficient.
 
-    A BLAS product may skip zero coefficients; IEEE says ``0 * NaN`` and
-    ``0 * inf`` are NaN, so non-finite inputs are added term by term.
+    IEEE says ``0 * NaN`` and ``0 * inf`` are NaN, which a BLAS product may skip.  So a row with a NaN is NaN;
+    infinities are counted by the sign of what they add, and those that meet a zero, or each other with both
+    signs, give NaN.
     """
     finite = np.isfinite(x)
     out = np.where(finite, x, 0.0) @ coef.T + intercept
-    if not finite.all():
-        rows, cols = np.nonzero(~finite)
-        for r, c in zip(rows.tolist(), cols.tolist()):
-            out[r] += coef[:, c] * x[r, c]
+    rows = np.flatnonzero(np.isinf(x).any(axis=1))
+    if len(rows):
+        up, down = (x[rows] == np.inf).astype(float), (x[rows] == -np.inf).astype(float)
+        plus, minus, zero = (c.astype(float).T for c in (coef > 0, coef < 0, coef == 0))
+        high, low = up @ plus + down @ minus > 0, up @ minus + down @ plus > 0
+        neither = (high & low) | ((up + down) @ zero > 0)
+        out[rows] = np.select([neither, high, low], [np.nan, np.inf, -np.inf], out[rows])
+    out[np.isnan(x).any(axis=1)] = np.nan
     return out
 
 

@@ -23,7 +23,6 @@ a later run would add to.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,7 +43,11 @@ from atmoframe.operators.scaling import (
 from atmoframe.operators.shards import table_shard, table_shard_position
 from atmoframe.operators.validation import require_layout
 from atmoframe.sources.tables import pack_measures, read_table, table_path, target_weights
-from atmoframe.workspace import join_path, new_folder
+from atmoframe.workspace import join_path, list_folder, new_folder
+
+
+#: Columns of the stored examples, named so that a run without any reads back as well.
+EXAMPLES = "row_no bigint, position bigint, x array<float>, y array<float>, shard int"
 
 
 @dataclass(frozen=True)
@@ -63,7 +66,7 @@ class PreparedTable:
 
     def examples(self, spark: SparkSession, with_position: bool = False) -> DataFrame:
         cols = ["row_no", "shard"] + (["position"] if with_position else []) + ["x", "y"]
-        return spark.read.parquet(self.examples_path).select(*cols)
+        return spark.read.schema(EXAMPLES).parquet(self.examples_path).select(*cols)
 
 
 def weighted_measures(train: DataFrame, template: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
@@ -102,23 +105,16 @@ def prepare_table(spark: SparkSession, train: DataFrame, template: DataFrame, ou
 _PREPARED: dict[tuple, PreparedTable] = {}
 
 
-def _fingerprint(folder: str, names: tuple[str, ...]) -> tuple:
-    parts = []
-    for name in names:
-        path = table_path(folder, name)
-        if "://" in path and not path.startswith("file:"):
-            parts.append((path,))
-            continue
-        local = path[len("file:"):] if path.startswith("file:") else path
-        st = os.stat(local)
-        parts.append((os.path.abspath(local), st.st_size, st.st_mtime_ns))
-    return tuple(parts)
+def _fingerprint(spark: SparkSession, folder: str, names: tuple[str, ...]) -> tuple:
+    """Changes whenever a file of the named tables does."""
+    paths = [table_path(folder, name) for name in names]
+    return tuple((path, tuple(sorted(list_folder(spark, path).items()))) for path in paths)
 
 
 def prepared(spark: SparkSession, folder: str, n_holdout: int = DEFAULT_HOLDOUT,
              layout: Layout = DEFAULT_LAYOUT) -> PreparedTable:
     """The preparation outputs for the tables of ``folder``, made once per application."""
-    key = (spark.sparkContext.applicationId, _fingerprint(folder, ("column_train", "target_template")),
+    key = (spark.sparkContext.applicationId, _fingerprint(spark, folder, ("column_train", "target_template")),
            n_holdout, layout)
     if key not in _PREPARED:
         train = read_table(spark, folder, "column_train")

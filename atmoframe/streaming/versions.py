@@ -4,17 +4,14 @@ Version ``k`` lives in ``v=<k>`` under the table folder and is written whole
 by micro-batch ``k``.  A replayed batch overwrites its own version, and
 readers take the highest complete version (one with Spark's ``_SUCCESS``
 marker), so a batch that stopped half-way is never read.  Versions are
-listed through the file system of the driver, so the table folder must be a
-shared mount visible to it.
+listed through Spark's own file systems, so the folder can be on any of them.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
-from atmoframe.workspace import join_path, local_path
+from atmoframe.workspace import join_path, list_folder
 
 
 def version_path(table: str, version: int) -> str:
@@ -25,20 +22,14 @@ def write_version(df: DataFrame, table: str, version: int) -> None:
     df.write.mode("overwrite").parquet(version_path(table, version))
 
 
-def _versions(table: str) -> list[int]:
-    local = local_path(table)
-    if not os.path.isdir(local):
-        return []
-    out = []
-    for name in os.listdir(local):
-        if name.startswith("v=") and os.path.exists(os.path.join(local, name, "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
+def _versions(spark: SparkSession, table: str) -> list[int]:
+    found = [int(name[2:]) for name in list_folder(spark, table) if name.startswith("v=")]
+    return sorted(v for v in found if "_SUCCESS" in list_folder(spark, version_path(table, v)))
 
 
 def latest_version(spark: SparkSession, table: str, below: int | None = None) -> DataFrame | None:
     """The newest complete version (older than ``below`` when given), or None."""
-    versions = [v for v in _versions(table) if below is None or v < below]
+    versions = [v for v in _versions(spark, table) if below is None or v < below]
     if not versions:
         return None
     return spark.read.parquet(version_path(table, versions[-1]))

@@ -52,6 +52,19 @@ def join_path(base: str, *names: str) -> str:
     return out
 
 
+def list_folder(spark: SparkSession, path: str) -> dict[str, tuple[int, int]]:
+    """Size and time of change of each entry of a folder (or of a file itself), by name, on any storage Spark reads.
+
+    A path that does not exist has no entries; any other failure is raised.
+    """
+    jvm = spark.sparkContext._jvm
+    where = jvm.org.apache.hadoop.fs.Path(path)
+    store = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not store.exists(where):
+        return {}
+    return {x.getPath().getName(): (x.getLen(), x.getModificationTime()) for x in store.listStatus(where)}
+
+
 def local_path(path: str) -> str:
     """A ``file:`` URI as a plain path, for code that opens files of a shared mount directly."""
     if path.startswith("file://"):

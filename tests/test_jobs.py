@@ -10,7 +10,7 @@ import brute
 from atmoframe import queries as q
 from atmoframe.layout import DEFAULT_LAYOUT as L
 from compare import assert_same, spark_frame
-from conftest import data_dir
+from table_folders import data_dir
 
 # Small hold-outs so that statistics and scaled values come from real rows,
 # and the default, under which no test table has a row outside the hold-out.

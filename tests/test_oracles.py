@@ -7,7 +7,7 @@ import pytest
 from atmoframe import queries as q
 from atmoframe import sql
 from compare import assert_same, duckdb_frame, spark_frame
-from conftest import data_dir, duck
+from table_folders import data_dir, duck
 
 CASES = [
     ("weight_vector", q.weight_vector, sql.WEIGHT_VECTOR, ["pos"]),
