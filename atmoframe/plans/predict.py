@@ -46,6 +46,12 @@ def corrected_predictions(score: DataFrame, stats: Statistics, model: LinearMode
     return phys.withColumn("value", corrected_values(F.col("p"), F.col("raw"), layout))
 
 
+def corrected_scores(rows: DataFrame, stats: Statistics, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """Rows with ``raw`` inputs and standardised ``pred``, plus ``p`` in physical units and the corrected ``value``."""
+    physical = destandardize(rows.withColumnRenamed("pred", "p"), stats)
+    return physical.withColumn("value", corrected_values(F.col("p"), F.col("raw"), layout))
+
+
 def in_template_order(template: DataFrame, predictions: DataFrame) -> DataFrame:
     """``row_no, sample_id, value``: one row per template row, joined on ``row_no``.
 

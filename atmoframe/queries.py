@@ -22,10 +22,13 @@ from atmoframe.operators.ordinal import with_ordinal
 from atmoframe.operators.scaling import (
     DEFAULT_HOLDOUT,
     Statistics,
+    destandardize as destandardize_rows,
     holdout_rows,
     sanitize_float32 as sanitize_rows,
     scale_policy as scale_policy_of,
     standardize as standardize_rows,
+    standardize_inputs,
+    weight_targets as weigh_targets,
 )
 from atmoframe.operators.scoring import LinearModel, linear_scores, mse_by
 from atmoframe.operators.scoring import per_target_mse as per_target_mse_of
@@ -38,17 +41,18 @@ from atmoframe.plans.ingest import ingested
 from atmoframe.plans.predict import (
     align_predictions as align_predictions_of,
     corrected_predictions,
+    corrected_scores,
     in_template_order,
     physical_predictions,
     scored,
 )
 from atmoframe.plans.prepare import prepared, weighted_measures
-from atmoframe.operators.network import initial_weights, network_scores, weights_from_table
-from atmoframe.plans.sgd import EPOCHS
+from atmoframe.operators.network import network_scores, weights_from_layers
+from atmoframe.plans.sgd import EPOCHS, REPLICAS
 from atmoframe.plans.sgd import sgd_epochs as sgd_epochs_run
 from atmoframe.sources import chunks, submission, tfrecord
-from atmoframe.sources.tables import pack_inputs, pack_measures, read_table, weight_vector as weight_vector_of
-from atmoframe.workspace import new_folder
+from atmoframe.sources.tables import pack_inputs, pack_measures, read_table, target_weights as weights_of, weight_vector as weight_vector_of
+from atmoframe.workspace import join_path, new_folder
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -59,8 +63,10 @@ def _stats(spark: SparkSession, folder: str, n_holdout: int = DEFAULT_HOLDOUT) -
     return Statistics.from_table(prepared(spark, folder, n_holdout).stats(spark), L)
 
 
-def _model(spark: SparkSession, folder: str) -> LinearModel:
-    return LinearModel.from_table(_t(spark, folder, "linear_model"), L.n_inputs)
+def _model(spark: SparkSession, folder: str, model_path: str | None = None) -> LinearModel:
+    """The folder's linear model, or the one that a fit or a training run saved."""
+    table = spark.read.parquet(model_path) if model_path else _t(spark, folder, "linear_model")
+    return LinearModel.from_table(table, L.n_inputs)
 
 
 def _ordinals(spark: SparkSession, folder: str, cols: tuple[str, ...] = ("row_no",)) -> DataFrame:
@@ -146,70 +152,70 @@ def shard_sizes(spark: SparkSession, folder: str, n: int = DEFAULT_HOLDOUT) -> D
                                       F.max("row_no").alias("last_row_no"))
 
 
-def _table_shard_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return shards.shard_counts(prepared(spark, folder).examples(spark))
+def _table_shard_rows(spark: SparkSession, folder: str, n_holdout: int = DEFAULT_HOLDOUT) -> DataFrame:
+    return shards.shard_counts(prepared(spark, folder, n_holdout).examples(spark))
 
 
-def _all_shard_rows(spark: SparkSession, folder: str) -> DataFrame:
-    table = _table_shard_rows(spark, folder)
-    snap = shards.shard_counts(ingested(spark, folder).examples(spark))
+def _all_shard_rows(spark: SparkSession, folder: str, n_holdout: int = DEFAULT_HOLDOUT) -> DataFrame:
+    table = _table_shard_rows(spark, folder, n_holdout)
+    snap = shards.shard_counts(ingested(spark, folder, n_holdout).examples(spark))
     return table.unionByName(snap).groupBy("shard").agg(F.sum("rows").alias("rows"))
 
 
-def dataset_split(spark: SparkSession, folder: str) -> DataFrame:
+def dataset_split(spark: SparkSession, folder: str, n_holdout: int = DEFAULT_HOLDOUT) -> DataFrame:
     """Every example shard labelled train, valid or unused for each preset."""
-    return shards.dataset_split(_all_shard_rows(spark, folder))
+    return shards.dataset_split(_all_shard_rows(spark, folder, n_holdout))
 
 
-def exclude_shards(spark: SparkSession, folder: str) -> DataFrame:
+def exclude_shards(spark: SparkSession, folder: str, n_holdout: int = DEFAULT_HOLDOUT) -> DataFrame:
     """Table shards outside the validation shards, with their example counts."""
-    return shards.exclude_validation(_table_shard_rows(spark, folder)).select(
+    return shards.exclude_validation(_table_shard_rows(spark, folder, n_holdout)).select(
         F.col("shard").cast("int"), F.col("rows").cast("long"))
 
 
-def steps_per_epoch(spark: SparkSession, folder: str) -> DataFrame:
+def steps_per_epoch(spark: SparkSession, folder: str, n_holdout: int = DEFAULT_HOLDOUT) -> DataFrame:
     """Training and validation rows and steps per epoch of each preset, counted from the data."""
-    return shards.steps_per_epoch(_all_shard_rows(spark, folder))
+    return shards.steps_per_epoch(_all_shard_rows(spark, folder, n_holdout))
 
 
-def union_sources(spark: SparkSession, folder: str) -> DataFrame:
+def union_sources(spark: SparkSession, folder: str, n_holdout: int = DEFAULT_HOLDOUT) -> DataFrame:
     """Table and snapshot examples appended, counted per source and shard."""
-    table = prepared(spark, folder).examples(spark).withColumn("source", F.lit("table"))
-    snap = ingested(spark, folder).examples(spark).withColumn("source", F.lit("snapshot"))
+    table = prepared(spark, folder, n_holdout).examples(spark).withColumn("source", F.lit("table"))
+    snap = ingested(spark, folder, n_holdout).examples(spark).withColumn("source", F.lit("snapshot"))
     both = table.select("source", "shard", "x", "y").unionByName(snap.select("source", "shard", "x", "y"))
     clean = ~F.exists("x", lambda v: F.isnan(v)) & ~F.exists("y", lambda v: F.isnan(v))
     return both.groupBy("source", "shard").agg(F.count(F.lit(1)).alias("rows"),
                                                F.min(clean).alias("nan_free"))
 
 
-def validation_feed(spark: SparkSession, folder: str) -> DataFrame:
+def validation_feed(spark: SparkSession, folder: str, n_holdout: int = DEFAULT_HOLDOUT) -> DataFrame:
     """Validation examples in file order, unshuffled, in batches of 4,096."""
-    return feeds.validation_feed(prepared(spark, folder).examples(spark, with_position=True))
+    return feeds.validation_feed(prepared(spark, folder, n_holdout).examples(spark, with_position=True))
 
 
-def batch_rows(spark: SparkSession, folder: str) -> DataFrame:
+def batch_rows(spark: SparkSession, folder: str, n_holdout: int = DEFAULT_HOLDOUT) -> DataFrame:
     """Validation batches of 4,096 rows with the export positions they start and end at."""
-    return feeds.batch_summary(validation_feed(spark, folder))
+    return feeds.batch_summary(validation_feed(spark, folder, n_holdout))
 
 
-def seeded_shuffle(spark: SparkSession, folder: str, seed: int = 42, epoch: int = 1) -> DataFrame:
+def seeded_shuffle(spark: SparkSession, folder: str, seed: int = 42, epoch: int = 1, n_holdout: int = DEFAULT_HOLDOUT) -> DataFrame:
     """A reproducible permutation of the kaggle training examples for one epoch."""
-    rows = prepared(spark, folder).examples(spark).where(F.col("shard").isin(shards.preset_training_shards("kaggle")))
+    rows = prepared(spark, folder, n_holdout).examples(spark).where(F.col("shard").isin(shards.preset_training_shards("kaggle")))
     return feeds.seeded_shuffle(rows.select("row_no"), seed, epoch)
 
 
-def shard_interleave(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+def shard_interleave(spark: SparkSession, folder: str, seed: int = 42, n_holdout: int = DEFAULT_HOLDOUT) -> DataFrame:
     """Kaggle training examples in the order the interleaving reader yields them."""
-    rows = (prepared(spark, folder).examples(spark, with_position=True)
+    rows = (prepared(spark, folder, n_holdout).examples(spark, with_position=True)
             .where(F.col("shard").isin(shards.preset_training_shards("kaggle"))))
     return feeds.shard_interleave(rows.select("row_no", "shard", "position"), seed)
 
 
 def training_feed(spark: SparkSession, folder: str, preset: str = "kaggle", seed: int = 42,
-                  epoch: int = 1) -> DataFrame:
+                  epoch: int = 1, n_holdout: int = DEFAULT_HOLDOUT) -> DataFrame:
     """Shuffled, batched training examples of one preset and epoch."""
-    table = prepared(spark, folder).examples(spark)
-    snap = ingested(spark, folder).examples(spark) if preset == "additional" else None
+    table = prepared(spark, folder, n_holdout).examples(spark)
+    snap = ingested(spark, folder, n_holdout).examples(spark) if preset == "additional" else None
     return feeds.training_feed(table, snap, preset, seed, epoch)
 
 
@@ -265,47 +271,47 @@ def scoring_missing_report(spark: SparkSession, folder: str) -> DataFrame:
     return scoring_missing_report_of(_t(spark, folder, "column_score"), L)
 
 
-def scoring_inputs(spark: SparkSession, folder: str) -> DataFrame:
+def scoring_inputs(spark: SparkSession, folder: str, n_holdout: int = DEFAULT_HOLDOUT) -> DataFrame:
     """Scoring inputs standardised with the training statistics, missing values kept."""
     from atmoframe.plans.predict import scoring_inputs as inputs_of
-    return inputs_of(_t(spark, folder, "column_score"), _stats(spark, folder), L)
+    return inputs_of(_t(spark, folder, "column_score"), _stats(spark, folder, n_holdout), L)
 
 
 def _long(df: DataFrame, arr: str, model: LinearModel, value: str) -> DataFrame:
     return reshape.long_targets(df, arr, model.targets, ["row_no"], value)
 
 
-def batch_score(spark: SparkSession, folder: str) -> DataFrame:
+def batch_score(spark: SparkSession, folder: str, n_holdout: int = DEFAULT_HOLDOUT) -> DataFrame:
     """The linear model applied to every scoring row, in standardised space."""
     model = _model(spark, folder)
-    return _long(scored(_t(spark, folder, "column_score"), _stats(spark, folder), model, L), "pred", model, "pred")
+    return _long(scored(_t(spark, folder, "column_score"), _stats(spark, folder, n_holdout), model, L), "pred", model, "pred")
 
 
-def destandardize(spark: SparkSession, folder: str) -> DataFrame:
+def destandardize(spark: SparkSession, folder: str, n_holdout: int = DEFAULT_HOLDOUT) -> DataFrame:
     """Scoring predictions mapped back to physical units."""
     model = _model(spark, folder)
-    phys = physical_predictions(_t(spark, folder, "column_score"), _stats(spark, folder), model, L)
+    phys = physical_predictions(_t(spark, folder, "column_score"), _stats(spark, folder, n_holdout), model, L)
     return _long(phys, "p", model, "p")
 
 
-def tendency_override(spark: SparkSession, folder: str) -> DataFrame:
+def tendency_override(spark: SparkSession, folder: str, n_holdout: int = DEFAULT_HOLDOUT) -> DataFrame:
     """Predictions with the cloud-water override at levels 12..27."""
     model = _model(spark, folder)
-    phys = physical_predictions(_t(spark, folder, "column_score"), _stats(spark, folder), model, L)
+    phys = physical_predictions(_t(spark, folder, "column_score"), _stats(spark, folder, n_holdout), model, L)
     return _long(phys.withColumn("v", override_values(F.col("p"), F.col("raw"), L)), "v", model, "value")
 
 
-def depletion_clamp(spark: SparkSession, folder: str) -> DataFrame:
+def depletion_clamp(spark: SparkSession, folder: str, n_holdout: int = DEFAULT_HOLDOUT) -> DataFrame:
     """Predictions with the water depletion clamp."""
     model = _model(spark, folder)
-    phys = physical_predictions(_t(spark, folder, "column_score"), _stats(spark, folder), model, L)
+    phys = physical_predictions(_t(spark, folder, "column_score"), _stats(spark, folder, n_holdout), model, L)
     return _long(phys.withColumn("v", clamp_values(F.col("p"), F.col("raw"), L)), "v", model, "value")
 
 
-def correction_counts(spark: SparkSession, folder: str) -> DataFrame:
+def correction_counts(spark: SparkSession, folder: str, n_holdout: int = DEFAULT_HOLDOUT) -> DataFrame:
     """Per water target, how many scoring rows each correction changed and how many values are missing."""
     model = _model(spark, folder)
-    rows = corrected_predictions(_t(spark, folder, "column_score"), _stats(spark, folder), model, L)
+    rows = corrected_predictions(_t(spark, folder, "column_score"), _stats(spark, folder, n_holdout), model, L)
     flags = rows.select(F.posexplode(F.arrays_zip(correction_flags(F.col("p"), F.col("raw"), L).alias("f"),
                                                   F.col("value").alias("v"))).alias("pos", "e"))
     water = [t for t, _ in L.water_pairs]
@@ -329,16 +335,11 @@ def _template_targets(spark: SparkSession, folder: str) -> list[str]:
 
 
 def predict_submission(spark: SparkSession, folder: str, out_dir: str | None = None,
-                       n_holdout: int = DEFAULT_HOLDOUT) -> DataFrame:
+                       n_holdout: int = DEFAULT_HOLDOUT, model_path: str | None = None) -> DataFrame:
     """Corrected predictions in template order, also written as a headered CSV."""
-    model = _model(spark, folder)
-    template = _t(spark, folder, "target_template")
+    model = _model(spark, folder, model_path)
     rows = corrected_predictions(_t(spark, folder, "column_score"), _stats(spark, folder, n_holdout), model, L)
-    ordered = in_template_order(template, rows)
-    out = out_dir or new_folder(spark, "submission")
-    wide = submission.materialise(spark, ordered, out)
-    submission.write_csv(wide, model.targets, _template_targets(spark, folder), out)
-    return reshape.long_targets(wide, "value", model.targets, ["row_no", "sample_id"], "value")
+    return _submit(spark, folder, rows, model.targets, out_dir)
 
 
 def submission_write(spark: SparkSession, folder: str) -> DataFrame:
@@ -350,61 +351,121 @@ def submission_write(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- model -----------------------------------------------------------------------------------
 
-def _scored_examples(spark: SparkSession, folder: str) -> DataFrame:
-    ex = prepared(spark, folder).examples(spark)
+def _scored_examples(spark: SparkSession, folder: str, n_holdout: int = DEFAULT_HOLDOUT) -> DataFrame:
+    ex = prepared(spark, folder, n_holdout).examples(spark)
     split = shards.split_label(F.col("shard"), "kaggle")
     return linear_scores(ex.withColumn("split", split).where(F.col("split") != "unused"), _model(spark, folder))
 
 
-def mse_loss(spark: SparkSession, folder: str) -> DataFrame:
+def mse_loss(spark: SparkSession, folder: str, n_holdout: int = DEFAULT_HOLDOUT) -> DataFrame:
     """Mean squared error of the supplied model on training and validation examples."""
-    return mse_by(_scored_examples(spark, folder), "split", L.n_targets)
+    return mse_by(_scored_examples(spark, folder, n_holdout), "split", L.n_targets)
 
 
-def per_target_mse(spark: SparkSession, folder: str) -> DataFrame:
+def per_target_mse(spark: SparkSession, folder: str, n_holdout: int = DEFAULT_HOLDOUT) -> DataFrame:
     """Validation error of the supplied model per target."""
-    valid = _scored_examples(spark, folder).where(F.col("split") == "valid")
+    valid = _scored_examples(spark, folder, n_holdout).where(F.col("split") == "valid")
     return per_target_mse_of(valid, _model(spark, folder).targets)
 
 
-def fit_regressor(spark: SparkSession, folder: str, lam: float | None = None) -> DataFrame:
+def fit_regressor(spark: SparkSession, folder: str, lam: float | None = None, n_holdout: int = DEFAULT_HOLDOUT) -> DataFrame:
     """Ridge fit on the kaggle training shards, saved with the schema of the model table."""
-    return fit_regressor_run(spark, prepared(spark, folder).examples(spark), new_folder(spark, "model"), L, lam)
+    return fit_regressor_run(spark, prepared(spark, folder, n_holdout).examples(spark), new_folder(spark, "model"), L, lam)
 
 
-def fit_and_validate(spark: SparkSession, folder: str, preset: str = "kaggle", lam: float | None = None) -> DataFrame:
+def fit_and_validate(spark: SparkSession, folder: str, preset: str = "kaggle", lam: float | None = None, n_holdout: int = DEFAULT_HOLDOUT) -> DataFrame:
     """One training run: fit on a preset's training rows, report training and validation error."""
     shards.preset_training_shards(preset)
-    table = prepared(spark, folder).examples(spark)
-    snap = ingested(spark, folder).examples(spark) if preset == "additional" else None
+    table = prepared(spark, folder, n_holdout).examples(spark)
+    snap = ingested(spark, folder, n_holdout).examples(spark) if preset == "additional" else None
     return fit_and_validate_run(spark, table, snap, preset, L, lam)
 
 
 def sgd_epochs(spark: SparkSession, folder: str, preset: str = "kaggle", epochs: int = EPOCHS, seed: int = 42,
-               n_holdout: int = DEFAULT_HOLDOUT, replicas: int | None = None) -> DataFrame:
+               n_holdout: int = DEFAULT_HOLDOUT, replicas: int = REPLICAS) -> DataFrame:
     """Minibatch training of the linear model over shuffled batches with warm-up and cosine rates; one row per epoch."""
     shards.preset_training_shards(preset)
     table = prepared(spark, folder, n_holdout).examples(spark)
-    snap = ingested(spark, folder).examples(spark) if preset == "additional" else None
+    snap = ingested(spark, folder, n_holdout).examples(spark) if preset == "additional" else None
     return sgd_epochs_run(spark, table, snap, preset, new_folder(spark, "sgd"), epochs, seed, replicas)
 
 
-def column_network_score(spark: SparkSession, folder: str, weights_path: str | None = None,
-                         seed: int = 42, n_holdout: int = DEFAULT_HOLDOUT) -> DataFrame:
-    """Every scoring row through the convolution and attention network, in standardised and physical units.
+def column_network_score(spark: SparkSession, folder: str, n_holdout: int = DEFAULT_HOLDOUT) -> DataFrame:
+    """Every scoring row through the convolution and attention network, in standardised and physical units."""
+    rows = _network_rows(spark, folder, n_holdout).withColumn("p", F.col("pred"))
+    return destandardize_rows(rows, _stats(spark, folder, n_holdout)).select("row_no", "sample_id", "pred", "p")
+
+
+def _network_rows(spark: SparkSession, folder: str, n_holdout: int) -> DataFrame:
+    """``row_no, sample_id, raw, pred`` of the network with the folder's weights."""
+    rows = pack_inputs(_t(spark, folder, "column_score"), L).withColumn("raw", F.col("x"))
+    return network_scores(standardize_inputs(rows, _stats(spark, folder, n_holdout)),
+                          weights_from_layers(_t(spark, folder, "column_network_weights")))
+
+
+# ---- whole runs ------------------------------------------------------------------------------
 
-    ``weights_path`` names a saved weights table (see
-    ``atmoframe.operators.network.weights_table``); without one the network
-    runs with freshly initialised weights drawn from ``seed``.
+def tenth(spark: SparkSession, folder: str) -> int:
+    """A tenth of the training export's rows, rounded up: the hold-out of the runs below."""
+    return max(1, -(-_t(spark, folder, "column_train").count() // 10))
+
+
+def _submit(spark: SparkSession, folder: str, rows: DataFrame, targets: list[str], out_dir: str | None) -> DataFrame:
+    """Write corrected predictions as a headered CSV in template order, and return them in long form."""
+    out = out_dir or new_folder(spark, "submission")
+    wide = submission.materialise(spark, in_template_order(_t(spark, folder, "target_template"), rows), out)
+    submission.write_csv(wide, targets, _template_targets(spark, folder), out)
+    return reshape.long_targets(wide, "value", targets, ["row_no", "sample_id"], "value")
+
+
+def fit_and_submit(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """From the raw exports to a submission: statistics, examples, fitted linear model, corrected predictions.
+
+    The model and its error on the validation shards are saved beside the submission.
     """
-    from atmoframe.operators.scaling import destandardize as destandardize_rows
-    from atmoframe.plans.predict import scoring_inputs as inputs_of
-    weights = (weights_from_table(spark.read.parquet(weights_path)) if weights_path
-               else initial_weights(seed))
-    stats = _stats(spark, folder, n_holdout)
-    scored_rows = network_scores(inputs_of(_t(spark, folder, "column_score"), stats, L), weights)
-    return destandardize_rows(scored_rows.withColumn("p", F.col("pred")), stats).select(
-        "row_no", "sample_id", "pred", "p")
+    n, out = tenth(spark, folder), out_dir or new_folder(spark, "fitted")
+    examples = prepared(spark, folder, n).examples(spark)
+    model = LinearModel.from_table(fit_regressor_run(spark, examples, out, L), L.n_inputs)
+    valid = examples.where(shards.split_label(F.col("shard"), "kaggle") == "valid").withColumn("split", F.lit("valid"))
+    mse_by(linear_scores(valid, model), "split", L.n_targets).write.mode("overwrite").parquet(join_path(out, "validation"))
+    rows = corrected_predictions(_t(spark, folder, "column_score"), _stats(spark, folder, n), model, L)
+    return _submit(spark, folder, rows, model.targets, out)
+
+
+def network_submission(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The trained column network's predictions, corrected and in template order, also written as a headered CSV."""
+    n = tenth(spark, folder)
+    rows = corrected_scores(_network_rows(spark, folder, n), _stats(spark, folder, n), L)
+    return _submit(spark, folder, rows, L.target_names, out_dir)
+
+
+def resume_training(spark: SparkSession, folder: str, stop_after: int = 25, epochs: int = EPOCHS, seed: int = 42,
+                    out_dir: str | None = None) -> DataFrame:
+    """Minibatch training that stops after an epoch and goes on from the best saved model; one row per epoch."""
+    examples, out = prepared(spark, folder, tenth(spark, folder)).examples(spark), out_dir or new_folder(spark, "sgd")
+    sgd_epochs_run(spark, examples, None, "kaggle", out, epochs, seed, stop_after=stop_after)
+    log = sgd_epochs_run(spark, examples, None, "kaggle", out, epochs, seed, resume=True)
+    known = F.when(~F.isnan("val_loss"), F.struct("val_loss", "epoch"))
+    best = log.agg(F.min(known)["epoch"].alias("best_epoch"))  # one row
+    return log.join(F.broadcast(best)).select(
+        "epoch", F.col("steps").cast("long").alias("steps"), "learning_rate", F.col("loss").alias("train_loss"), "val_loss",
+        F.coalesce(F.col("epoch") == F.col("best_epoch"), F.lit(False)).alias("best"))
+
+
+def snapshot_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Per target, the linear model's error on archived snapshots before and after the water corrections."""
+    stats, model = _stats(spark, folder, tenth(spark, folder)), _model(spark, folder)
+    weights = weights_of(_t(spark, folder, "target_template"), L)
+    cells = weigh_targets(snapshots.pair_cells(snapshots.file_pairs(_files(spark, folder), L), L), weights)
+    rows = standardize_inputs(cells.select(F.col("x").alias("raw"), "x", F.col("y").alias("truth")), stats)
+    scored_cells = corrected_scores(linear_scores(rows, model), stats, L)
+    errors = scored_cells.select(F.posexplode(F.arrays_zip("p", "value", "truth")).alias("pos", "e")).select("pos", "e.*")
+    known = errors.where("NOT (isnan(p) OR isnan(value) OR isnan(truth)) AND p IS NOT NULL AND value IS NOT NULL AND truth IS NOT NULL")
+    found = known.groupBy("pos").agg(F.count("*").alias("rows"), F.avg(F.pow(F.col("p") - F.col("truth"), F.lit(2))).alias("mse_model"),
+                                     F.avg(F.pow(F.col("value") - F.col("truth"), F.lit(2))).alias("mse_corrected"))
+    names = spark.createDataFrame(list(enumerate(L.target_names)), "pos int, target string")
+    return names.join(found, "pos", "left").select("pos", "target", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
+                                                   "mse_model", "mse_corrected")
 
 
 # ---- snapshots -------------------------------------------------------------------------------
@@ -440,14 +501,24 @@ def flatten_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return snapshots.input_file_cells(_files(spark, folder).where("complete"), L)
 
 
-def ingest_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_snapshots(spark: SparkSession, folder: str, n_holdout: int = DEFAULT_HOLDOUT) -> DataFrame:
     """Standardised examples of paired snapshots, numbered by month shard."""
-    return ingested(spark, folder).examples(spark)
+    return ingested(spark, folder, n_holdout).examples(spark)
 
 
-def nan_audit(spark: SparkSession, folder: str) -> DataFrame:
+def nan_audit(spark: SparkSession, folder: str, n_holdout: int = DEFAULT_HOLDOUT) -> DataFrame:
     """Missing values per month of snapshot examples, before and after cleaning."""
-    return ingested(spark, folder).audit(spark)
+    return ingested(spark, folder, n_holdout).audit(spark)
+
+
+def snapshot_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every hourly snapshot of the calendar with its input and output path and when each was last downloaded."""
+    fetched = _t(spark, folder, "snapshot_vars").groupBy("path").agg(F.max("fetched_at").alias("fetched_at"))
+    files = snapshots.snapshot_manifest(spark).join(fetched, "path", "left")
+    of = lambda kind, column: F.max(F.when(F.col("kind") == kind, F.col(column)))
+    return files.groupBy("year", "month", "day", "second").agg(
+        of("mli", "path").alias("input_path"), of("mlo", "path").alias("output_path"),
+        of("mli", "fetched_at").alias("input_fetched_at"), of("mlo", "fetched_at").alias("output_fetched_at"))
 
 
 def missing_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
