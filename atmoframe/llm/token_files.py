@@ -1,9 +1,9 @@
 """Store token ids as Arrow files of equal-length sequences with masks, and read documents back from them.
 
 A file holds record batches of two fixed-size lists, ``ids`` (uint16, or uint32 for a larger vocabulary) and
-``mask`` (uint8), so sequence k of a memory-mapped file is found by arithmetic and read without a copy.  In the
-mask 1 is a token, 2 the last token of a document and 0 padding, which only a file's last sequence has.  Beside
-each file lies one with the documents' ids, in the order of their tokens.
+``mask`` (one bit each), so sequence k of a memory-mapped file is found by arithmetic and read without a copy.  The
+mask is false for padding, which only a file's last sequence has.  Beside each file lies one with the id and the
+number of tokens of each document, in the order of their tokens.
 """
 
 from __future__ import annotations
@@ -26,11 +26,14 @@ BATCH = 1024
 
 
 def layout(length: int, kind: type = np.uint32) -> pa.Schema:
-    return pa.schema([("ids", pa.list_(pa.from_numpy_dtype(kind), length)), ("mask", pa.list_(pa.uint8(), length))])
+    return pa.schema([("ids", pa.list_(pa.from_numpy_dtype(kind), length)), ("mask", pa.list_(pa.bool_(), length))])
 
 
-def _batch(ids: np.ndarray, mask: np.ndarray, length: int) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.FixedSizeListArray.from_arrays(pa.array(x), length) for x in (ids, mask)],
+def _batch(ids: np.ndarray, length: int) -> pa.RecordBatch:
+    """Whole sequences of ``ids``, the last one padded with 0."""
+    padded = np.pad(ids, (0, -len(ids) % length))
+    columns = padded, np.arange(len(padded)) < len(ids)
+    return pa.RecordBatch.from_arrays([pa.FixedSizeListArray.from_arrays(pa.array(x), length) for x in columns],
                                       schema=layout(length, ids.dtype))
 
 
@@ -49,22 +52,20 @@ def write_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 1, l
         store, path = fs.FileSystem.from_uri(name)
         n_docs = n_tokens = 0
         kind = np.uint16 if max(end_id, tokens.tokenizer.get_vocab_size() - 1) < 1 << 16 else np.uint32
-        rest = np.zeros(0, kind), np.zeros(0, np.uint8)
+        rest = np.zeros(0, kind)
         with (store.open_output_stream(path + ".arrow") as a, pa.ipc.new_file(a, layout(length, kind)) as sequences,
               store.open_output_stream(path + ".docs") as b,
-              pa.ipc.new_file(b, pa.schema([("doc_id", pa.int64())])) as names):
+              pa.ipc.new_file(b, pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64())])) as names):
             for batch, texts in slices(batches, limit=TOKEN_BYTES):
                 ids, at = tokens.encode(texts)
-                mask = np.ones(len(ids), np.uint8)
-                mask[at[1:] - 1] = 2
-                names.write_batch(pa.RecordBatch.from_arrays([batch.column(0)], ["doc_id"]))
+                names.write_batch(pa.record_batch([batch.column(0), pa.array(np.diff(at))], ["doc_id", "n_tokens"]))
                 n_docs, n_tokens = n_docs + len(texts), n_tokens + len(ids)
-                rest = np.concatenate((rest[0], ids.astype(kind))), np.concatenate((rest[1], mask))
-                while len(rest[0]) >= length * BATCH:
-                    sequences.write_batch(_batch(*(x[:length * BATCH] for x in rest), length))
-                    rest = rest[0][length * BATCH:], rest[1][length * BATCH:]
-            if len(rest[0]):
-                sequences.write_batch(_batch(*(np.pad(x, (0, -len(x) % length)) for x in rest), length))
+                rest = np.concatenate((rest, ids.astype(kind)))
+                while len(rest) >= length * BATCH:
+                    sequences.write_batch(_batch(rest[:length * BATCH], length))
+                    rest = rest[length * BATCH:]
+            if len(rest):
+                sequences.write_batch(_batch(rest, length))
         if n_docs:
             yield pa.RecordBatch.from_pydict({"part": [task.partitionId()], "file": [name], "n_docs": [n_docs],
                                               "n_tokens": [n_tokens]})
@@ -92,23 +93,20 @@ def read_documents(spark: SparkSession, files: DataFrame) -> DataFrame:
         for row in (r for b in batches for r in b.to_pylist()):
             store, path = fs.FileSystem.from_uri(row["file"])
             with store.open_input_file(path + ".docs") as f:
-                names = pa.ipc.open_file(f).read_all().column("doc_id")
-            sums, sizes, crc, size = [], [], 0, 0
+                names = pa.ipc.open_file(f).read_all()
+            sizes = np.asarray(names.column("n_tokens"))
+            ends, sums, crc, before = np.cumsum(sizes), [], 0, 0
             with store.open_input_file(path + ".arrow") as f:
                 file = pa.ipc.open_file(f)
                 for k in range(file.num_record_batches):
-                    batch = file.get_batch(k)
-                    ids, mask = (np.asarray(batch.column(i).flatten()) for i in range(2))
-                    ends = np.flatnonzero(mask == 2) + 1
-                    raw, begin = memoryview(ids.astype("<u4")).cast("B"), 0
-                    for end in ends.tolist():
+                    ids, real = (file.get_batch(k).column(i).flatten() for i in range(2))
+                    ids = np.asarray(ids.filter(real)).astype("<u4")
+                    raw, begin = memoryview(ids).cast("B"), 0
+                    for end in (ends[len(sums):np.searchsorted(ends, before + len(ids), "right")] - before).tolist():
                         sums.append(zlib.crc32(raw[4 * begin:4 * end], crc))
-                        sizes.append(size + end - begin)
-                        crc, size, begin = 0, 0, end
-                    left = int(np.count_nonzero(mask[begin:]))
-                    crc, size = zlib.crc32(raw[4 * begin:4 * (begin + left)], crc), size + left
-            n = np.array(sizes, np.int64)
-            yield from pa.table({"doc_id": names, "start": row["start"] + np.cumsum(n) - n, "n_tokens": n,
+                        crc, begin = 0, end
+                    crc, before = zlib.crc32(raw[4 * begin:], crc), before + len(ids)
+            yield from pa.table({"doc_id": names.column("doc_id"), "start": row["start"] + ends - sizes, "n_tokens": sizes,
                                  "ids_crc32": np.array(sums, np.int64)}).to_batches()
 
     return files.repartition(max(1, files.count())).mapInArrow(
