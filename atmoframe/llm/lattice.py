@@ -22,7 +22,7 @@ END = "\n"
 FREQUENT = 500_000
 
 #: Bytes of text worked on at a time, and distinct words that a task counts before it passes them on.
-WORK_BYTES, COUNTED = 16 << 20, 1_000_000
+WORK_BYTES, COUNTED = 8 << 20, 1_000_000
 
 
 def split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
