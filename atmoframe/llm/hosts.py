@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from atmoframe.llm.joins import join_by_key
 from atmoframe.workspace import new_folder
 
 #: White space that ends a word, and the symbols counted as noise.
@@ -73,6 +74,7 @@ def judge(docs: DataFrame, host: str = "source", most: float = 0.5, least_words:
         "base_failed", (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
     ).write.parquet(folder)
     judged = docs.sparkSession.read.parquet(folder)
-    verdicts = host_verdicts(judged, most).select("host", "host_failure_rate", "host_kept")
-    return judged.join(verdicts, "host", "left").withColumn(
+    folder = new_folder(docs.sparkSession, "host-verdicts")
+    host_verdicts(judged, most).select("host", "n", "host_failure_rate", "host_kept").write.parquet(folder)
+    return join_by_key(judged, docs.sparkSession.read.parquet(folder), "host", "n").drop("n").withColumn(
         "kept", ~F.col("base_failed") & F.coalesce("host_kept", F.lit(True)))

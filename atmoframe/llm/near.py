@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from atmoframe.llm.joins import join_by_key
 from atmoframe.llm.text import mix, slices, word_hashes
 from atmoframe.workspace import new_folder
 
@@ -247,8 +248,10 @@ def join_similar(docs: DataFrame, n: int = 5, similarity: float = 0.8, recall: f
     linked = sets.join(roots.join(counts, "node", "left"), sets.set_id == F.col("node")).select("set_id", "doc_id", "root", "n_links")
     classes = linked.groupBy("root").agg(F.min("doc_id").alias("class_id"))
     linked = linked.join(classes, "root").select("set_id", "class_id", "n_links")
-    known = sets.select("set_id", F.col("doc_id").alias("copy_of"), "n_copies").join(linked, "set_id", "left")
-    return signed.select("doc_id", "set_id").join(known, "set_id", "left").select(
+    folder = new_folder(spark, "classes")
+    sets.select("set_id", F.col("doc_id").alias("copy_of"), "n_copies").join(linked, "set_id", "left").write.parquet(folder)
+    known = spark.read.parquet(folder)
+    return join_by_key(signed.select("doc_id", "set_id"), known, "set_id", "n_copies").select(
         "doc_id", F.coalesce("class_id", "copy_of", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"),
         F.coalesce("copy_of", "doc_id").alias("copy_of"), F.coalesce("n_copies", F.lit(1)).alias("n_copies"))
 

@@ -48,11 +48,14 @@ def features(candidate: Column, before: Column, path: Column) -> dict[str, Colum
 def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     """Each different candidate of each text with its first place (from 0), the text before it and the path."""
     text = F.col("text")
-    found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(path).cast("string").alias("path"), "text",
-                        F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(CANDIDATE), 0))).alias("candidate"))
-    at = F.instr(text, F.col("candidate"))
-    return found.select("doc_id", "path", "candidate", (at - 1).cast("long").alias("start"),
-                        F.substring(text, F.greatest(at - 40, F.lit(1)), F.least(at - 1, F.lit(40))).alias("before"))
+    candidates = F.array_distinct(F.regexp_extract_all("text", F.lit(CANDIDATE), 0))
+    placed = F.transform(candidates, lambda c: F.struct(c.alias("candidate"), F.instr(text, c).alias("at")))
+    # The text before is cut out here, so that no row of a candidate carries the whole text.
+    found = F.transform(placed, lambda x: F.struct(
+        x["candidate"].alias("candidate"), (x["at"] - 1).cast("long").alias("start"),
+        F.substring(text, F.greatest(x["at"] - 40, F.lit(1)), F.least(x["at"] - 1, F.lit(40))).alias("before")))
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(path).cast("string").alias("path"),
+                       F.explode(found).alias("found")).select("doc_id", "path", "found.*")
 
 
 def starter_findings(spark: SparkSession, n: int = 6000) -> DataFrame:
