@@ -171,13 +171,16 @@ class GramSums:
 
 
 def gram_sums(df: DataFrame, n_in: int, n_out: int, x_col: str = "x", y_col: str = "y") -> GramSums:
-    """Sufficient statistics of least squares over all rows, summed by Spark."""
+    """Sufficient statistics of least squares over all rows, summed by Spark.
+
+    Tasks' sums are added in 64 groups first, so that no task adds those of all others.
+    """
     run, size = _partial_sums(n_in, n_out)
     parts = (df.select(F.col(x_col).cast("array<double>").alias("x"), F.col(y_col).cast("array<double>").alias("y"))
              .mapInArrow(run, "chunk int, vals array<double>"))
-    summed = (parts.select("chunk", array_to_vector("vals").alias("v"))
-              .groupBy("chunk").agg(Summarizer.sum(F.col("v")).alias("s"))
-              .select("chunk", vector_to_array("s").alias("s")))
+    some = (parts.select("chunk", (F.spark_partition_id() % 64).alias("group"), array_to_vector("vals").alias("v"))
+            .groupBy("chunk", "group").agg(Summarizer.sum(F.col("v")).alias("v")))
+    summed = some.groupBy("chunk").agg(Summarizer.sum(F.col("v")).alias("s")).select("chunk", vector_to_array("s").alias("s"))
     flat = np.zeros(size)
     for r in summed.collect():
         start = r["chunk"] * _CHUNK

@@ -474,15 +474,28 @@ def _files(spark: SparkSession, folder: str) -> DataFrame:
     return snapshots.files(snapshots.latest_downloads(_t(spark, folder, "snapshot_vars")))
 
 
-def snapshot_latest(spark: SparkSession, folder: str) -> DataFrame:
-    """Each snapshot file by its latest download only, one row per variable."""
-    return snapshots.latest_downloads(_t(spark, folder, "snapshot_vars")).select(
-        "path", "kind", "year", "month", "day", "second", "var_name", "units", "dims", "field_values", "fetched_at")
+def snapshot_latest(spark: SparkSession, folder: str, stored_path: str | None = None) -> DataFrame:
+    """Each snapshot file by its latest download only, one row per variable.
+
+    ``stored_path`` names the table that an earlier run of this job left; the folder's downloads are merged into it,
+    path by path.
+    """
+    columns = ["path", "kind", "year", "month", "day", "second", "var_name", "units", "dims", "field_values", "fetched_at"]
+    downloads = _t(spark, folder, "snapshot_vars").select(*columns)
+    if stored_path:
+        downloads = downloads.unionByName(spark.read.parquet(stored_path))
+    return snapshots.latest_downloads(downloads).select(*columns)
 
 
-def snapshot_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Decoded snapshot files, one row per file and grid cell."""
-    return snapshots.scan_cells(_files(spark, folder), L)
+def snapshot_scan(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Decoded snapshot files, one row per file and grid cell.
+
+    Files with a variable cut short are left out; their paths and the reason are written to ``quarantine`` in ``out_dir``.
+    """
+    files = _files(spark, folder)
+    quarantine = join_path(out_dir or new_folder(spark, "scan"), "quarantine")
+    snapshots.quarantined_files(files).write.mode("overwrite").parquet(quarantine)
+    return snapshots.scan_cells(files, L)
 
 
 def snapshot_pair_check(spark: SparkSession, folder: str) -> DataFrame:

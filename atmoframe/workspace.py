@@ -63,12 +63,3 @@ def list_folder(spark: SparkSession, path: str) -> dict[str, tuple[int, int]]:
     if not store.exists(where):
         return {}
     return {x.getPath().getName(): (x.getLen(), x.getModificationTime()) for x in store.listStatus(where)}
-
-
-def local_path(path: str) -> str:
-    """A ``file:`` URI as a plain path, for code that opens files of a shared mount directly."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
