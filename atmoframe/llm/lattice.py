@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,12 @@ FREQUENT = 500_000
 #: Bytes of text worked on at a time, and distinct words that a task counts before it passes them on.
 WORK_BYTES, COUNTED = 8 << 20, 1_000_000
 
+#: Odd factor of the hash that pieces are looked up by.
+HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
+
+#: For a length, the piece of that length at every place of some words, and its score.
+Arcs = dict[int, tuple[np.ndarray, np.ndarray]]
+
 
 def split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All words of all texts, with A-Z lower-cased, and the len + 1 offsets between texts."""
@@ -70,37 +77,48 @@ def count_words(docs: DataFrame, languages: int) -> DataFrame:
 
 
 class Lattice:
-    """The pieces of a vocabulary that have at most eight bytes, and the log probability of each.
+    """The pieces of a vocabulary, and the log probability of each.  Piece 0 closes a word.
 
-    Words of one length are worked on together: eight bytes fit one number, so all substrings of a length are
-    looked up at once.  Piece 0 closes a word.
+    Words of one length are worked on together: a rolling hash gives each substring a number, so all substrings of a
+    length are looked up at once, for every length that a piece has.
     """
 
     def __init__(self, pieces: Iterable[bytes]) -> None:
-        pieces = sorted({p for p in pieces if 0 < len(p) <= 8}, key=lambda p: (len(p), int.from_bytes(p, "little")))
-        keys = np.array([int.from_bytes(p, "little") for p in pieces], np.uint64)
-        sizes = np.array([len(p) for p in pieces])
+        pieces = sorted({p for p in pieces if p}, key=lambda p: (len(p), int.from_bytes(p, "little")))
         self.n = len(pieces) + 1
-        self.tables = {k: (keys[sizes == k], 1 + int(np.searchsorted(sizes, k))) for k in range(1, 9)}
-
-    def arcs(self, chars: np.ndarray, scores: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For each piece length, the piece at every place of every word (0: none) and its score; place first."""
-        width, found = len(chars), []
-        key = np.zeros_like(chars, np.uint64)
-        for k in range(1, min(8, width) + 1):
-            key = key[:width - k + 1] | chars[k - 1:].astype(np.uint64) << np.uint64(8 * k - 8)
-            keys, first = self.tables[k]
-            at = np.minimum(np.searchsorted(keys, key), max(len(keys) - 1, 0))
-            piece = np.where(keys[at] == key, at + first, 0) if len(keys) else np.zeros(key.shape, np.int64)
-            found.append((piece, np.where(piece > 0, scores[piece], -np.inf)))
+        self.tables: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for k, group in groupby(enumerate(pieces, 1), key=lambda x: len(x[1])):
+            numbers, texts = zip(*group, strict=True)
+            chars = np.frombuffer(b"".join(texts), np.uint8).reshape(-1, k).T
+            key = np.zeros(len(texts), np.uint64)
+            for row in chars:
+                key = key * HASH_BASE + row
+            order = np.argsort(key)
+            self.tables[k] = key[order], np.array(numbers, np.int32)[order]
+        self.longest = max(self.tables, default=0)
+
+    def arcs(self, chars: np.ndarray, scores: np.ndarray) -> Arcs:
+        """For each length of the pieces found, the piece at every place of every word (0: none) and its score; place first."""
+        width, found = len(chars), {}
+        key = np.zeros(chars.shape, np.uint64)
+        for k in range(1, min(self.longest, width) + 1):
+            key = key[:width - k + 1] * HASH_BASE + chars[k - 1:]
+            if k in self.tables:
+                keys, numbers = self.tables[k]
+                at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
+                piece = np.where(keys[at] == key, numbers[at], np.int32(0))
+                if piece.any():
+                    found[k] = piece, np.where(piece > 0, scores[piece], -np.inf)
         return found
 
     @staticmethod
-    def forward(arcs: list[tuple[np.ndarray, np.ndarray]], width: int) -> np.ndarray:
-        """Log probability, over all segmentations, of the first 0, 1 ... ``width`` bytes of each word."""
-        out = np.zeros((width + 1, arcs[0][0].shape[1]))
-        for end in range(1, width + 1):
-            out[end] = np.logaddexp.reduce([out[end - k] + arcs[k - 1][1][end - k] for k in range(1, min(8, end) + 1)])
+    def forward(arcs: Arcs, shape: tuple[int, int]) -> np.ndarray:
+        """Log probability, over all segmentations, of the first 0, 1 ... bytes of each word; ``shape`` is that of the bytes."""
+        out = np.full((shape[0] + 1, shape[1]), -np.inf)
+        out[0] = 0
+        for end in range(1, len(out)):
+            if ways := [out[end - k] + score[end - k] for k, (_, score) in arcs.items() if k <= end]:
+                out[end] = np.logaddexp.reduce(ways)
         return out
 
     def groups(self, words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -110,7 +128,7 @@ class Lattice:
         order = np.argsort(sizes, kind="stable")
         for group in np.split(order, np.flatnonzero(np.diff(sizes[order])) + 1):
             if len(group):
-                width, step = int(sizes[group[0]]), max(1, 200_000 // (int(sizes[group[0]]) + 1))
+                width, step = int(sizes[group[0]]), max(1, 100_000 // (int(sizes[group[0]]) + 1))
                 for i in range(0, len(group), step):
                     rows = group[i:i + step]
                     yield rows, np.vstack((np.full((1, len(rows)), 32, np.uint8),
@@ -120,7 +138,7 @@ class Lattice:
         """Log probability of each word over all its segmentations, its end included."""
         out = np.zeros(len(words))
         for rows, chars in self.groups(words):
-            out[rows] = self.forward(self.arcs(chars, scores), len(chars))[-1] + scores[0]
+            out[rows] = self.forward(self.arcs(chars, scores), chars.shape)[-1] + scores[0]
         return out
 
     def expected(self, words: pa.Array, scores: np.ndarray) -> np.ndarray:
@@ -128,10 +146,10 @@ class Lattice:
         counts = np.zeros(self.n)
         for rows, chars in self.groups(words):
             arcs, width = self.arcs(chars, scores), len(chars)
-            ahead = self.forward(arcs, width)
+            ahead = self.forward(arcs, chars.shape)
             # The same recursion over the reversed lattice gives what follows each place.
-            back = self.forward([(p[::-1], s[::-1]) for p, s in arcs], width)[::-1]
-            for k, (piece, score) in enumerate(arcs, 1):
+            back = self.forward({k: (p[::-1], s[::-1]) for k, (p, s) in arcs.items()}, chars.shape)[::-1]
+            for k, (piece, score) in arcs.items():
                 share = np.exp(ahead[:width - k + 1] + score + back[k:] - ahead[-1])
                 counts += np.bincount(piece.ravel(), share.ravel(), self.n)
             counts[0] += len(rows)
