@@ -15,9 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Comments, declarations, elements whose content is no text, and tags.
+#: Comments, declarations, elements whose content is no text, and tags.  Of those elements only an svg can close itself.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(script|style|noscript|template|textarea|svg|title|select|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<svg(?=[\s/])[^>]*/>"
+    r"|<(script|style|noscript|template|textarea|svg|title|select|iframe)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-z][a-z0-9:-]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""", re.I | re.S)
 
 #: Elements that start a block of text; all others run on within one.
