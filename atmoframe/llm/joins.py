@@ -1,10 +1,12 @@
-"""A join for keys that a large part of all rows may share."""
+"""Joins for keys that a large part of all rows may share, and for rows without a key of their own."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from atmoframe.workspace import new_folder
+
 #: A key is frequent if at least one in so many rows has it, so there are no more frequent keys than this.
 SHARE = 10_000
 
@@ -23,3 +25,10 @@ def join_by_key(rows: DataFrame, keyed: DataFrame, key: str, uses: str) -> DataF
     return (rows.join(often, key)
             .unionByName(rest.join(keyed.where(~frequent), key, "left"))
             .unionByName(rows.where(F.col(key).isNull()), allowMissingColumns=True))
+
+
+def number_rows(rows: DataFrame) -> DataFrame:
+    """The rows, stored with a unique number in ``_row``, by which what is found out about a row can be joined back."""
+    folder = new_folder(rows.sparkSession, "numbered-rows")
+    rows.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    return rows.sparkSession.read.parquet(folder)

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from atmoframe.llm.joins import join_by_key
+from atmoframe.llm.joins import join_by_key, number_rows
 from atmoframe.llm.text import mix, slices, word_hashes
 from atmoframe.workspace import new_folder
 
@@ -257,13 +257,20 @@ def join_similar(docs: DataFrame, n: int = 5, similarity: float = 0.8, recall: f
 
 
 def keep_one(docs: DataFrame, **options: float) -> DataFrame:
-    """The documents without all but the first (least doc_id) of each group of :func:`join_similar`.
+    """The documents without all but the first (least doc_id, those without one last) of each group of :func:`join_similar`.
 
-    Rows that repeat a doc_id stay or go together; rows without one stay.
+    Each row is judged by its own text, whether its doc_id is null, repeated or unique.
     """
     spark = docs.sparkSession
+    docs_by_row = number_rows(docs)
+    classes = join_similar(docs_by_row.select(F.col("_row").alias("doc_id"), "text"), **options)
+    classes = classes.where("n_copies > 1 OR n_links > 0").select(F.col("doc_id").alias("_row"), "class_id")
+    folder = new_folder(spark, "near-groups")
+    classes.join(docs_by_row.select("_row", "doc_id"), "_row").write.parquet(folder)
+    members = spark.read.parquet(folder)
+    first = members.groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"))
     folder = new_folder(spark, "near-copies")
-    join_similar(docs, **options).where("doc_id <> class_id").select(F.col("doc_id").alias("_copy")).distinct().write.parquet(folder)
+    members.join(first.select(F.col("first._row").alias("_row")), "_row", "left_anti").select("_row").write.parquet(folder)
     copies = spark.read.parquet(folder)
     small = copies.count() <= SMALL
-    return docs.join(F.broadcast(copies) if small else copies, docs["doc_id"] == F.col("_copy"), "left_anti")
+    return docs_by_row.join(F.broadcast(copies) if small else copies, "_row", "left_anti").select(*docs.columns)

@@ -120,15 +120,16 @@ def redact(docs: DataFrame, forest: RandomForestClassificationModel, path: str =
     """
     from pyspark.sql.types import StringType
 
+    from atmoframe.llm.joins import number_rows
     from atmoframe.workspace import new_folder
 
-    spark = docs.sparkSession
+    spark, rows = docs.sparkSession, number_rows(docs)
     folder = new_folder(spark, "secrets")
-    (scan(docs, forest, path).where("is_secret").groupBy("doc_id").agg(F.collect_set("candidate").alias("_secrets"))
-     .withColumnRenamed("doc_id", "_found").write.parquet(folder))
+    (scan(rows.withColumn("doc_id", F.col("_row")), forest, path).where("is_secret").groupBy("doc_id").agg(F.collect_set("candidate").alias("_secrets"))
+     .withColumnRenamed("doc_id", "_row").write.parquet(folder))
     found = spark.read.parquet(folder)
     small = found.selectExpr("sum(size(_secrets))").first()[0] or 0
-    joined = docs.join(F.broadcast(found) if small <= 500_000 else found, F.col("doc_id") == F.col("_found"), "left")
+    joined = rows.join(F.broadcast(found) if small <= 500_000 else found, "_row", "left")
     # The longest first, for one secret may hold another.
     clean = F.expr(f"""aggregate(array_sort(_secrets, (a, b) -> length(b) - length(a)), text,
                        (t, s) -> replace(t, s, '{mark}'))""").cast(StringType())

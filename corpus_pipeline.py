@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from atmoframe.llm import near, overlap, packing, ranking, secrets
 from atmoframe.llm.jobs import table, vocabulary
+from atmoframe.llm.joins import number_rows
 from atmoframe.workspace import new_folder
 
-#: Ids of contaminated documents that may be sent to all tasks; more are joined by a shuffle.
+#: Numbers of contaminated documents that may be sent to all tasks; more are joined by a shuffle.
 SMALL = 1_000_000
 
 
@@ -28,13 +29,13 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Without documents that hold a passage of the benchmark; those without an id are told by nothing, and stay."""
-    out = new_folder(spark, "leaks")
-    found = overlap.find_items(docs, table(spark, folder, "benchmark"))
-    found.where("n_hit > 0 AND doc_id IS NOT NULL").select(F.col("doc_id").alias("_leak")).distinct().write.parquet(out)
+    """Without documents that hold a passage of the benchmark."""
+    out, rows = new_folder(spark, "leaks"), number_rows(docs)
+    found = overlap.find_items(rows.select(F.col("_row").alias("doc_id"), "text"), table(spark, folder, "benchmark"))
+    found.where("n_hit > 0").select(F.col("doc_id").alias("_row")).write.parquet(out)
     leaks = spark.read.parquet(out)
     small = leaks.count() <= SMALL
-    return docs.join(F.broadcast(leaks) if small else leaks, docs["doc_id"] == F.col("_leak"), "left_anti")
+    return rows.join(F.broadcast(leaks) if small else leaks, "_row", "left_anti").select(*docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -77,10 +77,17 @@ def test_odd_rows(spark):
         (0, 0), (0, 6), (1, 1), (2, 2), (3, 3), (4, 4), (5, 4), (6, 6), (6, 6), (7, 6), (8, 8)]
     kept = near.keep_one(docs)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 0, 1, 2, 3, 4, 6, 6, 8]
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 2, 3, 4, 6, 8]
     assert near.join_similar(docs.limit(0)).count() == 0
 
 
+def test_each_row_is_judged_by_its_own_text(spark):
+    long, other = " ".join(map(str, range(40))), " ".join(map(str, range(100, 140)))
+    docs = [(1, long), (2, long), (2, other), (None, other), (None, "a b c"), (None, "a b c")]
+    kept = near.keep_one(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == [(1, long), (2, other), (None, "a b c")]
+
+
 def test_chain_is_one_component(spark):
     edges = [(bytes([i]), bytes([i + 1])) for i in range(60)] + [(b"x", b"y"), (b"y", b"x"), (b"z", b"z")]
     roots = near.components(spark.createDataFrame(edges, "a binary, b binary")).collect()
