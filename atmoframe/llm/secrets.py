@@ -5,14 +5,21 @@ Everything runs as SQL functions and Spark's own forest, without Python on the e
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Sixteen or more characters of keys in a row, with a digit among them.
-CANDIDATE = r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*[0-9])[A-Za-z0-9+/_\-]{16,}={0,2}"
+#: Sixteen or more characters of keys in a row, with a digit among them or a service's own start.
+CANDIDATE = r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*[0-9]|AKIA|ASIA|gh[opsu]_|xox[abp]-|sk_live_|AIza)[A-Za-z0-9+/_\-]{16,}={0,2}"
+
+#: Whatever is assigned to a password, secret, token or key: all within quotes, or up to white space and closing marks.
+ASSIGNED = (r"""(?i)(?:passw(?:or)?d|passphrase|pwd|secret|token|key)[\w\-]{0,20}["'`\])]{0,2}[ \t]*+[=:]+>?[ \t]*+["'`]?"""
+            r"""((?<=")[^"\n]+(?=")|(?<=')[^'\n]+(?=')|(?<=`)[^`\n]+(?=`)"""
+            r"""|(?!["'`.,;)\]}]*(?:\s|$))\S+?(?=["'`.,;)\]}]*(?:\s|$)))""")
 
 #: Words that people build identifiers and paths from.
 DICTIONARY = ("account address admin api app archive article backup base blog build cache client config content copy data "
@@ -23,7 +30,7 @@ DICTIONARY = ("account address admin api app archive article backup base blog bu
               "store stream student summary system table target team temp test text theme thread time title token tool "
               "track type update upload user value version video view web week window work world year").split()
 
-SUSPECT = r"(?i)(passw|secret|token|api.?key|access.?key|credential|auth|bearer|private)[^\n]{0,12}$"
+SUSPECT = r"(?i)(passw|pwd|passphrase|secret|token|key|credential|auth|bearer|private)[^\n]{0,12}$"
 HARMLESS = r"(?i)(commit|sha-?[0-9]*|md5|checksum|digest|etag|uuid|guid|revision|build|order|invoice|isbn|phone|card|\bid)[^\n]{0,6}$"
 HARMLESS_PATH = r"(?i)(^|[/_.\-])(tests?|examples?|samples?|fixtures?|mocks?|docs?)([/_.\-]|$)"
 
@@ -41,34 +48,50 @@ def features(candidate: Column, before: Column, path: Column) -> dict[str, Colum
         "different": F.size(F.array_distinct(F.split(candidate, ""))) / F.least(n, F.lit(64)),
         "dictionary": (n - left) / n, "assigned": flag(before.rlike("[=:]\\s*[\"']?$")), "suspect": flag(before.rlike(SUSPECT)),
         "harmless": flag(before.rlike(HARMLESS)), "harmless_path": flag(path.rlike(HARMLESS_PATH)),
+        "symbols": share(r"[^A-Za-z0-9+/_\-]"), "password": flag(before.rlike(r"(?i)(passw|pwd|passphrase)[^\n]{0,12}$")),
+        "as_code": flag(before.rlike("(=|[\"'`])$")), "plain": flag(candidate.rlike(r"^\p{L}\p{Ll}*([ ,.'\-]+\p{L}\p{Ll}*)*$")),
         "issued": flag(candidate.rlike("^(AKIA|ASIA|gh[opsu]_|xox[abp]-|sk_live_|AIza)")),
     }
 
 
+def places(candidate: Column) -> Column:
+    """A pattern for every place of a candidate; a short one counts only where it is no part of a longer word."""
+    quoted = F.concat(F.lit("\\Q"), F.replace(candidate, F.lit("\\E"), F.lit("\\E\\\\E\\Q")), F.lit("\\E"))
+    return F.when(F.length(candidate) >= 16, quoted).otherwise(
+        F.concat(F.lit(r"(?<![\p{L}\p{N}])"), quoted, F.lit(r"(?![\p{L}\p{N}])")))
+
+
 def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
-    """Each different candidate of each text with its first place (from 0), the text before it and the path."""
+    """Each different candidate of each text with its first place (from 0), and a row for each different text before it.
+
+    ``row`` tells apart documents that share a doc_id.
+    """
     text = F.col("text")
-    candidates = F.array_distinct(F.regexp_extract_all("text", F.lit(CANDIDATE), 0))
-    placed = F.transform(candidates, lambda c: F.struct(c.alias("candidate"), F.instr(text, c).alias("at")))
+    candidates = F.array_distinct(F.concat(F.regexp_extract_all("text", F.lit(CANDIDATE), 0),
+                                           F.regexp_extract_all("text", F.lit(ASSIGNED), 1)))
+    cut = F.transform(candidates, lambda c: F.struct(c.alias("candidate"), F.split(text, places(c)).alias("parts")))
     # The text before is cut out here, so that no row of a candidate carries the whole text.
-    found = F.transform(placed, lambda x: F.struct(
-        x["candidate"].alias("candidate"), (x["at"] - 1).cast("long").alias("start"),
-        F.substring(text, F.greatest(x["at"] - 40, F.lit(1)), F.least(x["at"] - 1, F.lit(40))).alias("before")))
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(path).cast("string").alias("path"),
-                       F.explode(found).alias("found")).select("doc_id", "path", "found.*")
+    found = F.flatten(F.transform(cut, lambda x: F.array_distinct(F.transform(
+        F.slice(x["parts"], 1, F.size(x["parts"]) - 1), lambda part, i: F.struct(
+            x["candidate"].alias("candidate"), F.length(x["parts"][0]).cast("long").alias("start"),
+            F.right(F.when(i > 0, F.concat(F.get(x["parts"], i - 1), x["candidate"], part)).otherwise(part), F.lit(40)).alias("before"))))))
+    return docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
+                       F.col(path).cast("string").alias("path"), found.alias("found")).select(
+        "row", "doc_id", "path", F.explode("found").alias("found")).select("row", "doc_id", "path", "found.*")
 
 
 def starter_findings(spark: SparkSession, n: int = 6000) -> DataFrame:
     """Labelled findings to start from, for users who have reviewed none of their own: candidate, before, path, secret.
 
     All strings are made up from hashes of row numbers.  Half are keys and passwords in the forms that services and
-    configuration files use; half are what such a pattern finds besides: checksums, ids, card numbers, names, paths.
+    configuration files use; half are what such a pattern finds besides: checksums, ids, card numbers, names, paths,
+    and ordinary words behind a colon.
     """
     rows = spark.range(n).selectExpr(
-        "id", "sha2(CAST(id AS STRING), 256) AS h", "id % 12 AS kind", "CAST(id * 7919 % 25 AS INT) AS more",
+        "id", "sha2(CAST(id AS STRING), 256) AS h", "id % 18 AS kind", "CAST(id * 7919 % 25 AS INT) AS more",
         f"array('{"','".join(DICTIONARY)}') AS w").selectExpr(
         "*", "translate(base64(unhex(h)), '+/=', 'xYz') AS b", "w[id * 31 % size(w)] AS a", "w[id * 17 % size(w)] AS c",
-        "translate(h, 'abcdef', '123456') AS digits")
+        "translate(h, 'abcdef', '123456') AS digits", "translate(base64(unhex(h)), '0123456789+/=', 'ghjkmnpqrsxYz') AS letters")
     made = F.expr("""CASE kind
         WHEN 0 THEN array(concat('AKIA', substr(upper(translate(b, '0189', 'QRST')), 1, 12), substr(digits, 1, 2), 'K', 'Z'), concat(a, ' ', c, ' '))
         WHEN 1 THEN array(substr(h, 1, 16 + more), concat(a, ' password='))
@@ -81,9 +104,17 @@ def starter_findings(spark: SparkSession, n: int = 6000) -> DataFrame:
         WHEN 8 THEN array(substr(h, 1, 40), concat(a, ' commit '))
         WHEN 9 THEN array(h, concat(a, if(more % 2 = 0, ' sha256:', ' checksum: ')))
         WHEN 10 THEN array(concat_ws(if(more % 2 = 0, '_', '-'), a, c, a, substr(digits, 1, 4)), concat(c, ' '))
-        ELSE array(concat_ws('/', a, c, substr(digits, 1, 4), 'index', a), concat('see ', c, ' ')) END""")
-    return rows.select(made.alias("x"), (F.col("kind") < 6).cast("double").alias("secret"), F.lit("web").alias("path")).selectExpr(
-        "x[0] AS candidate", "x[1] AS before", "path", "secret").where("length(candidate) > 15")
+        WHEN 11 THEN array(concat_ws('/', a, c, substr(digits, 1, 4), 'index', a), concat('see ', c, ' '))
+        WHEN 12 THEN array(concat(substr(b, 1, 3 + more % 6), substr('!@#$%^&*', 1 + more % 8, 1), substr(b, 12, 1 + more % 5)),
+                           concat(a, element_at(array(' password=', ' secret: ', ' token="', ' password: '), 1 + more % 4)))
+        WHEN 13 THEN array(substr(letters, 1, 8 + more), concat(a, element_at(array(' key=', ' secret: ', ' token = "', ' password: '), 1 + more % 4)))
+        WHEN 14 THEN array(substr(h, 1, 5 + more % 10), concat(a, element_at(array(' pwd=', ' password: ', ' secret="', ' key: '), 1 + more % 4)))
+        WHEN 15 THEN array(substr(lower(letters), 1, 5 + more % 9), concat(a, element_at(array(' password=', ' password: ', ' secret="', ' token='), 1 + more % 4)))
+        WHEN 16 THEN array(substr(lower(letters), 1, 1 + more % 11), concat(a, element_at(array(' key: ', ' secret: ', ' token: '), 1 + more % 3)))
+        ELSE array(if(more % 2 = 0, a, concat_ws('_', a, c)), concat(c, element_at(array(' key=', ' password: ', ' token = "', ' secret: '), 1 + more % 4))) END""")
+    return rows.select(made.alias("x"), F.expr(
+        "CAST((kind < 6 OR kind BETWEEN 12 AND 15) AS DOUBLE)").alias("secret"),
+        F.lit("web").alias("path"), "kind").where("length(x[0]) > 15 OR kind > 11").selectExpr("x[0] AS candidate", "x[1] AS before", "path", "secret")
 
 
 def _with_features(found: DataFrame) -> DataFrame:
@@ -105,12 +136,13 @@ def train(findings: DataFrame, trees: int = 30, depth: int = 7, seed: int = 5) -
 def scan(docs: DataFrame, forest: RandomForestClassificationModel, path: str = "source", least: float = 0.5) -> DataFrame:
     """Each different candidate in each document: doc_id, candidate, start, chance to be a secret, and the verdict.
 
-    A candidate that a text repeats is judged by its first place.  Texts that are null or hold none give no rows;
+    A candidate that a text repeats has the highest chance of all its places.  Texts that are null or hold none give no rows;
     a null path tells nothing.  Repeated documents are each reported.
     """
     judged = forest.transform(_with_features(find_candidates(docs, path)))
-    return judged.select("doc_id", "candidate", "start", vector_to_array("_chances")[1].alias("chance")).withColumn(
-        "is_secret", F.col("chance") >= least)
+    return judged.groupBy("row", "candidate").agg(
+        F.first("doc_id").alias("doc_id"), F.first("start").alias("start"), F.max(vector_to_array("_chances")[1]).alias("chance")
+    ).select("doc_id", "candidate", "start", "chance", (F.col("chance") >= least).alias("is_secret"))
 
 
 def redact(docs: DataFrame, forest: RandomForestClassificationModel, path: str = "source", mark: str = "[secret]") -> DataFrame:
@@ -118,21 +150,19 @@ def redact(docs: DataFrame, forest: RandomForestClassificationModel, path: str =
 
     Few documents hold secrets, so what was found is sent to the texts unless it is large.
     """
-    from pyspark.sql.types import StringType
-
     from atmoframe.llm.joins import number_rows
     from atmoframe.workspace import new_folder
 
     spark, rows = docs.sparkSession, number_rows(docs)
     folder = new_folder(spark, "secrets")
-    (scan(rows.withColumn("doc_id", F.col("_row")), forest, path).where("is_secret").groupBy("doc_id").agg(F.collect_set("candidate").alias("_secrets"))
-     .withColumnRenamed("doc_id", "_row").write.parquet(folder))
+    (scan(rows.withColumn("doc_id", F.col("_row")), forest, path).where("is_secret").groupBy("doc_id")
+     .agg(F.collect_set("candidate").alias("_secrets")).withColumnRenamed("doc_id", "_row").write.parquet(folder))
     found = spark.read.parquet(folder)
     small = found.selectExpr("sum(size(_secrets))").first()[0] or 0
     joined = rows.join(F.broadcast(found) if small <= 500_000 else found, "_row", "left")
     # The longest first, for one secret may hold another.
-    clean = F.expr(f"""aggregate(array_sort(_secrets, (a, b) -> length(b) - length(a)), text,
-                       (t, s) -> replace(t, s, '{mark}'))""").cast(StringType())
+    longest = F.array_sort("_secrets", lambda a, b: F.length(b) - F.length(a))
+    clean = F.regexp_replace("text", F.array_join(F.transform(longest, places), "|"), F.lit(re.sub(r"([\\$])", r"\\\1", mark)))
     text = F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(clean)
     out = joined.withColumn("text", text)
     if "n_chars" in docs.columns:
