@@ -111,3 +111,21 @@ def find_items(docs: DataFrame, items: DataFrame, width: int = 10) -> DataFrame:
             ], ["doc_id", "n_words", "n_hit", "item_ids", "spans"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scan, SCHEMA)
+
+
+def find_leaks(docs: DataFrame, items: DataFrame, width: int = 10) -> DataFrame:
+    """The doc_id of each document that holds ``width`` words of an item in a row, or several short texts of one item.
+
+    A text of fewer words, such as the answer "yes", is no leak by itself.  It counts with another text of the same
+    item_id, such as its question.
+    """
+    capitals, small = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+    split = F.split(F.translate("text", capitals, small), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+    texts = items.select(F.col("item_id").cast("string").alias("item"), "text", F.array_remove(split, "").alias("words"))
+    whole = texts.where(F.size("words") >= width).select(F.lit("whole").alias("item_id"), "text")
+    # The label of a short text is its hash and its item, so two labels of one item are two different texts.
+    short = texts.where((F.size("words") < width) & (F.size("words") > 0) & F.col("item").isNotNull()).select(
+        F.concat(F.lpad(F.hex(F.xxhash64("words")), 16, "0"), "item").alias("item_id"), "text")
+    found = find_items(docs, whole.unionByName(short), width).where("n_hit > 0")
+    return found.where("""array_contains(item_ids, 'whole')
+        OR size(array_distinct(transform(item_ids, x -> substr(x, 17)))) < size(item_ids)""").select("doc_id")
