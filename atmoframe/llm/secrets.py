@@ -85,13 +85,15 @@ def starter_findings(spark: SparkSession, n: int = 6000) -> DataFrame:
 
     All strings are made up from hashes of row numbers.  Half are keys and passwords in the forms that services and
     configuration files use; half are what such a pattern finds besides: checksums, ids, card numbers, names, paths,
-    and ordinary words behind a colon.
+    and ordinary words behind a colon.  A quarter come from tests, examples and docs, where keys are dummies.
     """
     rows = spark.range(n).selectExpr(
         "id", "sha2(CAST(id AS STRING), 256) AS h", "id % 18 AS kind", "CAST(id * 7919 % 25 AS INT) AS more",
         f"array('{"','".join(DICTIONARY)}') AS w").selectExpr(
         "*", "translate(base64(unhex(h)), '+/=', 'xYz') AS b", "w[id * 31 % size(w)] AS a", "w[id * 17 % size(w)] AS c",
-        "translate(h, 'abcdef', '123456') AS digits", "translate(base64(unhex(h)), '0123456789+/=', 'ghjkmnpqrsxYz') AS letters")
+        "translate(h, 'abcdef', '123456') AS digits", "translate(base64(unhex(h)), '0123456789+/=', 'ghjkmnpqrsxYz') AS letters",
+        "array('web', 'src/main', 'config', 'tests/unit', 'blog', 'app', 'www', 'docs/api', 'news', 'shop', 'lib', 'examples')"
+        "[CAST(conv(substr(h, 60, 4), 16, 10) AS INT) % 12] AS path")
     made = F.expr("""CASE kind
         WHEN 0 THEN array(concat('AKIA', substr(upper(translate(b, '0189', 'QRST')), 1, 12), substr(digits, 1, 2), 'K', 'Z'), concat(a, ' ', c, ' '))
         WHEN 1 THEN array(substr(h, 1, 16 + more), concat(a, ' password='))
@@ -113,8 +115,8 @@ def starter_findings(spark: SparkSession, n: int = 6000) -> DataFrame:
         WHEN 16 THEN array(substr(lower(letters), 1, 1 + more % 11), concat(a, element_at(array(' key: ', ' secret: ', ' token: '), 1 + more % 3)))
         ELSE array(if(more % 2 = 0, a, concat_ws('_', a, c)), concat(c, element_at(array(' key=', ' password: ', ' token = "', ' secret: '), 1 + more % 4))) END""")
     return rows.select(made.alias("x"), F.expr(
-        "CAST((kind < 6 OR kind BETWEEN 12 AND 15) AS DOUBLE)").alias("secret"),
-        F.lit("web").alias("path"), "kind").where("length(x[0]) > 15 OR kind > 11").selectExpr("x[0] AS candidate", "x[1] AS before", "path", "secret")
+        "CAST((kind < 6 OR kind BETWEEN 12 AND 15) AND path NOT IN ('tests/unit', 'docs/api', 'examples') AS DOUBLE)").alias("secret"),
+        "path", "kind").where("length(x[0]) > 15 OR kind > 11").selectExpr("x[0] AS candidate", "x[1] AS before", "path", "secret")
 
 
 def _with_features(found: DataFrame) -> DataFrame:
