@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atmoframe.llm import hilbert, hosts, lattice, near, overlap, packing, pages, ranking, secrets, token_files
+from atmoframe.llm import (
+    audit, hilbert, hosts, lattice, mixing, near, overlap, packing, pages, ranking, search, secrets, token_files)
 from atmoframe.workspace import join_path, new_folder
 
 
@@ -86,3 +87,30 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article of every web page, without what surrounds it."""
     return pages.extract(table(spark, folder, "pages"))
+
+
+#: What makes a text fail each filter of the audit; repeats of earlier texts fail E.
+AUDITED = {
+    "A": "size(words) < 200",
+    "B": "100 * size(array_distinct(words)) < 50 * size(words)",
+    "C": "100 * regexp_count(text, '[A-Z]') > 3 * length(text)",
+    "D": "text RLIKE '[#$%&*|]'",
+}
+
+
+def filter_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters for short, repetitive, capital, symbol-laden and repeated texts remove in every order, by language."""
+    found = audit.audit_filters(table(spark, folder, "documents"), table(spark, folder, "labels"), AUDITED, repeats="E")
+    return found.select("part", "filter_order", "step", "kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost",
+                        "shapley", "filter")
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item's terms best."""
+    return search.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix of one and a half times the corpus takes, with its sources at set weights."""
+    return mixing.draw_mix(table(spark, folder, "documents")).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.size("copies")).alias("taken"), "source", "copies")
