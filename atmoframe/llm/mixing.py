@@ -12,7 +12,7 @@ from atmoframe.llm.joins import number_rows
 from atmoframe.workspace import new_folder
 
 #: Documents of a source that are put in order together.
-GROUP = 50_000
+GROUP = 5_000
 
 
 def share_out(sizes: Sequence[int], weights: Sequence[float], total: float, most: float) -> list[float]:
