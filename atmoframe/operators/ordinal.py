@@ -52,6 +52,43 @@ def with_ordinal(df: DataFrame, order: Sequence[str | Column], name: str = "ordi
             .drop("_part", "_offset", "_mid"))
 
 
+#: Key numbers that share one row of the table of :func:`with_position`, and the bytes of that table that tasks may get.
+_BLOCK_BITS, _TABLE_BYTES = 15, 64 << 20
+
+
+def with_position(df: DataFrame, key: str, name: str = "ordinal") -> DataFrame:
+    """Add ``name``: the 0-based position of each row in ascending order of the whole-number column ``key``.
+
+    Only the keys are read for it, and the rows stay where they are.  A small table says for each 32,768 key numbers
+    how many rows come before them and, where some are missing in between, which ones there are as a bitmap.  A row's position
+    is what comes before, plus the keys below its own in the bitmap.
+
+    Keys so sparse that the table would be large, and keys that repeat or are null, are sorted by :func:`with_ordinal` instead.
+    """
+    spark, number = df.sparkSession, F.col(key).cast("long")
+    path = new_folder(spark, "positions")
+    (df.select(F.shiftright(number, _BLOCK_BITS).alias("_block"), number.bitwiseAND((1 << _BLOCK_BITS) - 1).alias("_bit"))
+       .groupBy("_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_bit").alias("_low"), F.max("_bit").alias("_high"),
+                              F.bitmap_construct_agg("_bit").alias("_bits"))
+       .select("_block", "_n", "_low", (F.bitmap_count("_bits") == F.col("_n")).alias("_unique"),
+               F.when(F.col("_high") - F.col("_low") + 1 > F.col("_n"), F.col("_bits")).alias("_bits"))
+       .write.parquet(path))
+    blocks = spark.read.parquet(path)
+    size, unique = blocks.agg(F.sum(F.lit(32) + F.coalesce(F.octet_length("_bits"), F.lit(0))),
+                              F.min(F.coalesce("_unique", F.lit(False)) & F.col("_block").isNotNull())).first()
+    if (size or 0) > _TABLE_BYTES or unique is False:
+        return with_ordinal(df, [key], name)
+    before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    table = blocks.select("_block", "_low", "_bits", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    below = F.expr("""bitmap_count(substring(_bits, 1, CAST(_bit DIV 8 AS INT)))
+        + bit_count(CAST(conv(hex(substring(_bits, CAST(_bit DIV 8 AS INT) + 1, 1)), 16, 10) AS INT)
+                    & (shiftleft(1, CAST(_bit % 8 AS INT)) - 1))""")
+    place = F.when(F.col("_bits").isNull(), F.col("_bit") - F.col("_low")).otherwise(below)
+    return (df.withColumns({"_block": F.shiftright(number, _BLOCK_BITS), "_bit": number.bitwiseAND((1 << _BLOCK_BITS) - 1)})
+              .join(F.broadcast(table), "_block").withColumn(name, F.col("_before") + place)
+              .drop("_block", "_bit", "_low", "_bits", "_before"))
+
+
 def offsets_by_group(df: DataFrame, group: str) -> DataFrame:
     """``group, rows, offset``: row counts per group and the rows of all smaller groups.
 

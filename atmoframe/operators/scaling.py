@@ -1,9 +1,9 @@
 """Statistics, scale rule and standardisation of the measure vector.
 
-The statistics are one aggregate: each row's 924-value vector is exploded to
-``(pos, v)`` and grouped by ``pos``.  Spark aggregates partially inside every
-task, so the shuffle carries at most 924 partial rows per task whatever the
-table size, and the result has one row per position.
+The statistics come from moments that every task gathers over its rows a batch
+at a time (see ``atmoframe.operators.moments``), so the shuffle carries at most
+924 partial rows per task whatever the table size, and the result has one row
+per position.
 """
 
 from __future__ import annotations
@@ -15,9 +15,7 @@ from pyspark.sql import functions as F
 
 from atmoframe.functions.arrays import (
     destandardize_array,
-    double_array_lit,
     int_array_lit,
-    is_missing,
     multiply_array,
     nan_lit,
     nullable_double_array_lit,
@@ -26,6 +24,7 @@ from atmoframe.functions.arrays import (
     string_array_lit,
 )
 from atmoframe.layout import DEFAULT_LAYOUT, Layout
+from atmoframe.operators.moments import merge_moments
 
 # Rows ranked below this position in export order are held out of the statistics.
 DEFAULT_HOLDOUT = 1_009_152
@@ -41,8 +40,8 @@ def _int_array_lit(values: list[int | None]) -> Column:
     return int_array_lit(values)
 
 
-def column_stats(values: DataFrame, layout: Layout = DEFAULT_LAYOUT, col: str = "v") -> DataFrame:
-    """``pos, name, n, mean, std, min, max`` of every position of an array column.
+def column_stats(moments: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """``pos, name, n, mean, std, min, max`` of every position, from stored moments.
 
     Nulls and NaN are skipped; infinities are used (they make the mean infinite
     or NaN and the std NaN).  ``std`` is the sample deviation, NaN when fewer
@@ -50,30 +49,17 @@ def column_stats(values: DataFrame, layout: Layout = DEFAULT_LAYOUT, col: str =
     equal and finite, the mean is that value and the std exactly 0, so that a
     constant column does not pick up rounding noise.
     """
-    exploded = values.select(F.posexplode(col).alias("pos", "v"))
-    used = F.when(is_missing(F.col("v")), F.lit(None).cast("double")).otherwise(F.col("v"))
-    agg = (exploded.select(F.col("pos").cast("int").alias("pos"), used.alias("v"))
-           .groupBy("pos")
-           .agg(F.count("v").alias("n"),
-                F.avg("v").alias("_mean"),
-                F.stddev_samp("v").alias("_std"),
-                F.min("v").alias("min"),
-                F.max("v").alias("max"),
-                F.max(F.abs("v")).alias("_absmax")))
     # Every position gets a row, also when no row is used at all.
-    positions = values.sparkSession.range(layout.width).select(F.col("id").cast("int").alias("pos"))
-    agg = (positions.join(F.broadcast(agg), "pos", "left")
+    positions = moments.sparkSession.range(layout.width).select(F.col("id").cast("int").alias("pos"))
+    agg = (positions.join(F.broadcast(merge_moments(moments, ["pos"])), "pos", "left")
            .withColumn("n", F.coalesce(F.col("n"), F.lit(0)).cast("long")))
-    n = F.col("n")
-    constant = (n >= 2) & (F.col("min") == F.col("max")) & (F.col("_absmax") < float("inf"))
-    has_inf = F.col("_absmax") == float("inf")
-    mean = (F.when(n == 0, nan_lit())
-            .when(constant, F.col("min"))
-            .otherwise(F.col("_mean")))
-    std = (F.when(n < 2, nan_lit())
-           .when(has_inf, nan_lit())
+    n, low, high = F.col("n"), F.col("min"), F.col("max")
+    finite = (low > float("-inf")) & (high < float("inf"))
+    constant = (n >= 2) & (low == high) & finite
+    mean = F.when(n == 0, nan_lit()).when(constant, low).otherwise(F.col("mean"))
+    std = (F.when((n < 2) | ~finite, nan_lit())
            .when(constant, F.lit(0.0))
-           .otherwise(F.coalesce(F.col("_std"), nan_lit())))
+           .otherwise(F.sqrt(F.col("m2") / F.greatest(n - 1, F.lit(1)))))
     names = _str_array_lit(layout.names)
     return agg.select("pos", F.get(names, F.col("pos")).alias("name"), "n",
                       mean.alias("mean"), std.alias("std"), "min", "max")
@@ -192,7 +178,3 @@ def sanitize_float32(df: DataFrame, cols: tuple[str, ...] = ("x", "y")) -> DataF
 def destandardize(df: DataFrame, stats: Statistics, col: str = "p") -> DataFrame:
     """Map standardised target predictions back to physical units: ``v * scale + mean``."""
     return df.withColumn(col, destandardize_array(F.col(col), stats.target_mean, stats.target_scale))
-
-
-def literal_stats_arrays(stats: Statistics) -> tuple[Column, Column]:
-    return double_array_lit(stats.mean), double_array_lit(stats.scale)

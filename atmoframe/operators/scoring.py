@@ -4,12 +4,9 @@ Scoring crosses to Python once per Arrow batch: the model's weight matrix is
 broadcast once and loaded once per Python worker by
 ``pyspark.ml.functions.predict_batch_udf``; each batch is one matrix product.
 
-The fit never moves rows to the driver.  Every task reduces its rows to the
-sufficient statistics of least squares (``n``, column sums, ``X'X``, ``X'Y``)
-with NumPy; the partial sums are added by Spark as vectors cut into chunks
-(``Summarizer.sum`` aggregates partially per task, and each chunk is merged by
-its own reducer).  Only the summed matrices, whose size is fixed by the layout
-(557 x 925 numbers), reach the driver for the 556 x 556 solve.
+The fit never moves rows to the driver.  Tasks reduce their rows to triangular
+factors (see ``atmoframe.operators.least_squares``); only one factor, whose size
+is fixed by the layout (925 x 925 numbers), passes through the driver.
 """
 
 from __future__ import annotations
@@ -17,14 +14,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector, predict_batch_udf, vector_to_array
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.functions import predict_batch_udf
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from atmoframe.functions.arrays import string_array_lit
 from atmoframe.layout import DEFAULT_LAYOUT, Layout
+from atmoframe.operators.least_squares import factors, solve_all
 
 LINEAR_MODEL_SCHEMA = T.StructType([
     T.StructField("target", T.StringType()),
@@ -127,137 +124,19 @@ def per_target_mse(scored: DataFrame, targets: list[str]) -> DataFrame:
 
 # ---- ridge fit ----------------------------------------------------------------------------
 
-_CHUNK = 8192
-
-
-def _partial_sums(n_in: int, n_out: int):
-    import pyarrow as pa
-
-    size = 1 + n_in + n_out + n_in * n_in + n_in * n_out
-
-    def run(batches):
-        acc = np.zeros(size)
-        for rb in batches:
-            if rb.num_rows == 0:
-                continue
-            x = rb.column(0).flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, n_in)
-            y = rb.column(1).flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, n_out)
-            o = 0
-            acc[o] += x.shape[0]
-            o += 1
-            acc[o:o + n_in] += x.sum(axis=0)
-            o += n_in
-            acc[o:o + n_out] += y.sum(axis=0)
-            o += n_out
-            acc[o:o + n_in * n_in] += (x.T @ x).ravel()
-            o += n_in * n_in
-            acc[o:o + n_in * n_out] += (x.T @ y).ravel()
-        chunks = list(range(0, size, _CHUNK))
-        yield pa.RecordBatch.from_pydict({
-            "chunk": pa.array(list(range(len(chunks))), pa.int32()),
-            "vals": pa.array([acc[s:s + _CHUNK].tolist() for s in chunks], pa.list_(pa.float64())),
-        })
-
-    return run, size
-
-
-@dataclass(frozen=True)
-class GramSums:
-    n: float
-    sx: np.ndarray
-    sy: np.ndarray
-    xx: np.ndarray
-    xy: np.ndarray
-
-
-def gram_sums(df: DataFrame, n_in: int, n_out: int, x_col: str = "x", y_col: str = "y") -> GramSums:
-    """Sufficient statistics of least squares over all rows, summed by Spark.
-
-    Tasks' sums are added in 64 groups first, so that no task adds those of all others.
-    """
-    run, size = _partial_sums(n_in, n_out)
-    parts = (df.select(F.col(x_col).cast("array<double>").alias("x"), F.col(y_col).cast("array<double>").alias("y"))
-             .mapInArrow(run, "chunk int, vals array<double>"))
-    some = (parts.select("chunk", (F.spark_partition_id() % 64).alias("group"), array_to_vector("vals").alias("v"))
-            .groupBy("chunk", "group").agg(Summarizer.sum(F.col("v")).alias("v")))
-    summed = some.groupBy("chunk").agg(Summarizer.sum(F.col("v")).alias("s")).select("chunk", vector_to_array("s").alias("s"))
-    flat = np.zeros(size)
-    for r in summed.collect():
-        start = r["chunk"] * _CHUNK
-        vals = np.asarray(r["s"], dtype=np.float64)
-        flat[start:start + len(vals)] = vals
-    o = 0
-    n = flat[o]
-    o += 1
-    sx = flat[o:o + n_in]
-    o += n_in
-    sy = flat[o:o + n_out]
-    o += n_out
-    xx = flat[o:o + n_in * n_in].reshape(n_in, n_in)
-    o += n_in * n_in
-    xy = flat[o:o + n_in * n_out].reshape(n_in, n_out)
-    return GramSums(n, sx, sy, xx, xy)
-
-
-def _solve_system(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """``a \\ b`` as one Spark task.
-
-    The system's size is fixed by the layout (at most 556 unknowns).  It is
-    solved on an executor rather than in the driver process: multi-threaded
-    LAPACK in a process that hosts the Spark driver can deadlock, and the
-    driver should only coordinate.
-    """
-    import pyarrow as pa
-
-    spark = SparkSession.getActiveSession()
-    shared = spark.sparkContext.broadcast((a, b))
-
-    def run(batches):
-        for _ in batches:
-            pass
-        lhs, rhs = shared.value
-        sol = np.linalg.solve(lhs, rhs)
-        yield pa.RecordBatch.from_pydict({
-            "row": pa.array(list(range(sol.shape[0])), pa.int32()),
-            "vals": pa.array([r.tolist() for r in sol], pa.list_(pa.float64())),
-        })
-
-    try:
-        rows = spark.range(1, numPartitions=1).mapInArrow(run, "row int, vals array<double>").collect()
-    finally:
-        shared.unpersist()
-    out = np.zeros((a.shape[0], b.shape[1]))
-    for r in rows:
-        out[r["row"]] = r["vals"]
-    return out
-
-
-def ridge_solve(g: GramSums, lam: float) -> tuple[np.ndarray, np.ndarray]:
-    """Coefficients (T, D) and intercepts (T,) minimising squared error + lam * |coef|^2.
-
-    The intercept is not penalised, so the problem is solved on centred sums.
-    Inputs that are 0 in every row get coefficient exactly 0.
-    """
-    if g.n == 0:
-        raise ValueError("no training rows to fit")
-    if lam <= 0:
-        raise ValueError("lambda must be positive")
-    mx, my = g.sx / g.n, g.sy / g.n
-    cxx = g.xx - g.n * np.outer(mx, mx)
-    cxy = g.xy - g.n * np.outer(mx, my)
-    active = np.diag(g.xx) > 0
-    coef = np.zeros((g.sx.shape[0], g.sy.shape[0]))
-    if active.any():
-        a = cxx[np.ix_(active, active)] + lam * np.eye(int(active.sum()))
-        coef[active] = _solve_system(a, cxy[active])
-    intercept = my - mx @ coef
-    return coef.T, intercept
+def model_of(lines: list[list[float]], layout: Layout = DEFAULT_LAYOUT) -> LinearModel:
+    """The model behind rows of weights, one for each input, and a last row of intercepts."""
+    weights = np.array(lines, dtype=np.float64)
+    return LinearModel(list(layout.target_names), weights[-1].copy(), weights[:-1].T.copy())
 
 
 def fit_linear(df: DataFrame, layout: Layout = DEFAULT_LAYOUT, lam: float | None = None,
                lam_per_row: float = 0.001) -> LinearModel:
     """Ridge fit of ``y`` on ``x`` over all rows of ``df``; lambda defaults to 0.001 per row."""
-    g = gram_sums(df, layout.n_inputs, layout.n_targets)
-    lam_value = lam if lam is not None else lam_per_row * g.n
-    coef, intercept = ridge_solve(g, lam_value)
-    return LinearModel(list(layout.target_names), intercept, coef)
+    found = factors(df, layout.n_inputs, layout.n_targets)
+    if not found:
+        raise ValueError("no training rows to fit")
+    penalty = lam if lam is not None else lam_per_row * found[0].rows
+    if penalty <= 0:
+        raise ValueError("lambda must be positive")
+    return model_of(solve_all(df.sparkSession, [(found[0], penalty)]).first()["lines"], layout)

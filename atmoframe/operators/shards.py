@@ -12,36 +12,33 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from atmoframe.functions.permutation import quotient
+
 SHARDS_PER_CHUNK = 10
 BATCH_SIZE = 4096
 VALIDATION_SHARDS = tuple(range(8))
 
 
-def _div(value: Column, n: int) -> Column:
-    """Exact integer division of a non-negative long by a positive constant."""
-    return ((value - F.pmod(value, F.lit(n))) / F.lit(n)).cast("long")
-
-
 def chunk_of(ordinal: Column, n: int) -> Column:
     """``i div N``: the chunk of the row at export position ``i``."""
-    return _div(ordinal, n).cast("int")
+    return quotient(ordinal, n).cast("int")
 
 
 def table_shard(ordinal: Column, n: int) -> Column:
     """``10 * (i div N) + (i mod N) mod 10``: the shard of the row at export position ``i``."""
-    return (F.lit(SHARDS_PER_CHUNK) * _div(ordinal, n)
+    return (F.lit(SHARDS_PER_CHUNK) * quotient(ordinal, n)
             + F.pmod(F.pmod(ordinal, F.lit(n)), F.lit(SHARDS_PER_CHUNK))).cast("int")
 
 
 def table_shard_position(ordinal: Column, n: int) -> Column:
     """0-based rank of the row within its shard: rows of a shard are every tenth row of a chunk."""
-    return _div(F.pmod(ordinal, F.lit(n)), SHARDS_PER_CHUNK)
+    return quotient(F.pmod(ordinal, F.lit(n)), SHARDS_PER_CHUNK)
 
 
 def snapshot_shard(year: Column, month: Column, day: Column, second: Column, cell: Column,
                    cells: int = 384) -> Column:
     """``100 * year + 2 * (month - 1) + (r mod 2) + 1`` with ``r`` the row's place in its month file."""
-    r = ((day - 1) * 24 + _div(second.cast("long"), 3600)) * cells + cell
+    r = ((day - 1) * 24 + quotient(second.cast("long"), 3600)) * cells + cell
     return (F.lit(100) * year + F.lit(2) * (month - 1) + F.pmod(r, F.lit(2)) + 1).cast("int")
 
 

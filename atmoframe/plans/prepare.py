@@ -2,20 +2,19 @@
 
 Plan, and where the data moves:
 
-1. Scan ``column_train`` by column name and pack the measures into ``x`` and
-   ``y`` (Parquet prunes to the layout columns; no shuffle).  Targets are
-   multiplied by the template weights in the same projection.
-2. Range-partition by ``row_no`` and write the packed rows once (the one
-   shuffle of the wide data).  Export positions come from per-partition counts
-   (a table with one row per partition, broadcast).
-3. Statistics over positions ``>= N``: one exploded aggregate with map-side
-   partial aggregation (at most 924 partial rows per task reach the shuffle).
-   The 924-row results are saved as the column statistics (with min and max)
-   and the statistics table (with the scale rule applied).
+1. Export positions come from a scan of ``row_no`` alone: a small table of the
+   numbers that occur, sent to all tasks.  The wide rows are never shuffled.
+2. Scan ``column_train`` by column name and pack the measures into ``x`` and
+   ``y`` (Parquet prunes to the layout columns).  Targets are multiplied by the
+   template weights in the same projection.
+3. Statistics over positions ``>= N``: every task gathers the moments of its
+   rows a batch at a time, and 924 rows a task reach the shuffle.  The moments
+   are saved, so that later rows can be added to them, and with them the column
+   statistics (with min and max) and the statistics table (with the scale rule).
 4. Standardise, clean and narrow in one projection with the statistics as
    literal arrays, number the shards in closed form and write the examples
-   partitioned by shard.  Each range partition covers consecutive export
-   positions, so a task writes into at most the twenty shards of two chunks.
+   partitioned by shard.  An export lies in the order of its positions, so a
+   task writes into the shards of the few chunks that its part spans.
 
 A rerun overwrites both outputs, so a stopped run leaves nothing behind that
 a later run would add to.
@@ -29,7 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atmoframe.layout import DEFAULT_LAYOUT, Layout
-from atmoframe.operators.ordinal import with_ordinal
+from atmoframe.operators.moments import gather_moments
+from atmoframe.operators.ordinal import with_position
 from atmoframe.operators.scaling import (
     DEFAULT_HOLDOUT,
     Statistics,
@@ -57,6 +57,10 @@ class PreparedTable:
     stats_path: str
     examples_path: str
     column_stats_path: str
+    moments_path: str
+
+    def moments(self, spark: SparkSession) -> DataFrame:
+        return spark.read.parquet(self.moments_path)
 
     def stats(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.stats_path)
@@ -81,11 +85,11 @@ def prepare_table(spark: SparkSession, train: DataFrame, template: DataFrame, ou
     """Run the preparation job and return where its outputs are."""
     require_layout({"column_train": train}, layout)
     out = PreparedTable(join_path(out_dir, "stats"), join_path(out_dir, "examples"),
-                        join_path(out_dir, "column_stats"))
-    ordered = with_ordinal(weighted_measures(train, template, layout), ["row_no"], purpose="prepare-rows")
+                        join_path(out_dir, "column_stats"), join_path(out_dir, "moments"))
+    ordered = with_position(weighted_measures(train, template, layout), "row_no")
 
-    values = holdout_rows(ordered, n_holdout).select(F.concat("x", "y").alias("v"))
-    column_stats(values, layout).write.mode("overwrite").parquet(out.column_stats_path)
+    gather_moments(holdout_rows(ordered, n_holdout), F.lit("export")).write.mode("overwrite").parquet(out.moments_path)
+    column_stats(out.moments(spark), layout).write.mode("overwrite").parquet(out.column_stats_path)
     stats_table(spark.read.parquet(out.column_stats_path), layout).write.mode("overwrite").parquet(out.stats_path)
     stats = Statistics.from_table(spark.read.parquet(out.stats_path), layout)
 

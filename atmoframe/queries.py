@@ -18,7 +18,7 @@ from atmoframe.functions.arrays import is_missing, pack_raw, string_array_lit
 from atmoframe.layout import DEFAULT_LAYOUT as L
 from atmoframe.operators import reshape, shards, snapshots, training_log
 from atmoframe.operators.corrections import clamp_values, correction_flags, override_values
-from atmoframe.operators.ordinal import with_ordinal
+from atmoframe.operators.ordinal import with_position
 from atmoframe.operators.scaling import (
     DEFAULT_HOLDOUT,
     Statistics,
@@ -37,6 +37,7 @@ from atmoframe.operators.validation import scoring_missing_report as scoring_mis
 from atmoframe.plans import feeds
 from atmoframe.plans.fit import fit_and_validate as fit_and_validate_run
 from atmoframe.plans.fit import fit_regressor as fit_regressor_run
+from atmoframe.plans.fit import model_search as model_search_run
 from atmoframe.plans.ingest import ingested
 from atmoframe.plans.predict import (
     align_predictions as align_predictions_of,
@@ -70,7 +71,7 @@ def _model(spark: SparkSession, folder: str, model_path: str | None = None) -> L
 
 
 def _ordinals(spark: SparkSession, folder: str, cols: tuple[str, ...] = ("row_no",)) -> DataFrame:
-    return with_ordinal(_t(spark, folder, "column_train").select(*cols), ["row_no"], purpose="row-ordinal")
+    return with_position(_t(spark, folder, "column_train").select(*cols), "row_no")
 
 
 # ---- statistics and scaling ------------------------------------------------------------------
@@ -200,8 +201,9 @@ def batch_rows(spark: SparkSession, folder: str, n_holdout: int = DEFAULT_HOLDOU
 
 def seeded_shuffle(spark: SparkSession, folder: str, seed: int = 42, epoch: int = 1, n_holdout: int = DEFAULT_HOLDOUT) -> DataFrame:
     """A reproducible permutation of the kaggle training examples for one epoch."""
-    rows = prepared(spark, folder, n_holdout).examples(spark).where(F.col("shard").isin(shards.preset_training_shards("kaggle")))
-    return feeds.seeded_shuffle(rows.select("row_no"), seed, epoch)
+    rows = (prepared(spark, folder, n_holdout).examples(spark, with_position=True)
+            .where(F.col("shard").isin(shards.preset_training_shards("kaggle"))))
+    return feeds.seeded_shuffle(rows.select("row_no", "shard", "position"), seed, epoch)
 
 
 def shard_interleave(spark: SparkSession, folder: str, seed: int = 42, n_holdout: int = DEFAULT_HOLDOUT) -> DataFrame:
@@ -214,7 +216,7 @@ def shard_interleave(spark: SparkSession, folder: str, seed: int = 42, n_holdout
 def training_feed(spark: SparkSession, folder: str, preset: str = "kaggle", seed: int = 42,
                   epoch: int = 1, n_holdout: int = DEFAULT_HOLDOUT) -> DataFrame:
     """Shuffled, batched training examples of one preset and epoch."""
-    table = prepared(spark, folder, n_holdout).examples(spark)
+    table = prepared(spark, folder, n_holdout).examples(spark, with_position=True)
     snap = ingested(spark, folder, n_holdout).examples(spark) if preset == "additional" else None
     return feeds.training_feed(table, snap, preset, seed, epoch)
 
@@ -381,11 +383,18 @@ def fit_and_validate(spark: SparkSession, folder: str, preset: str = "kaggle", l
     return fit_and_validate_run(spark, table, snap, preset, L, lam)
 
 
+def model_search(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The linear model fitted on every preset with several penalties, judged on the validation shards; the best one is saved."""
+    n = tenth(spark, folder)
+    return model_search_run(spark, prepared(spark, folder, n).examples(spark), ingested(spark, folder, n).examples(spark),
+                            out_dir or new_folder(spark, "search"))
+
+
 def sgd_epochs(spark: SparkSession, folder: str, preset: str = "kaggle", epochs: int = EPOCHS, seed: int = 42,
                n_holdout: int = DEFAULT_HOLDOUT, replicas: int = REPLICAS) -> DataFrame:
     """Minibatch training of the linear model over shuffled batches with warm-up and cosine rates; one row per epoch."""
     shards.preset_training_shards(preset)
-    table = prepared(spark, folder, n_holdout).examples(spark)
+    table = prepared(spark, folder, n_holdout).examples(spark, with_position=True)
     snap = ingested(spark, folder, n_holdout).examples(spark) if preset == "additional" else None
     return sgd_epochs_run(spark, table, snap, preset, new_folder(spark, "sgd"), epochs, seed, replicas)
 
@@ -442,7 +451,7 @@ def network_submission(spark: SparkSession, folder: str, out_dir: str | None = N
 def resume_training(spark: SparkSession, folder: str, stop_after: int = 25, epochs: int = EPOCHS, seed: int = 42,
                     out_dir: str | None = None) -> DataFrame:
     """Minibatch training that stops after an epoch and goes on from the best saved model; one row per epoch."""
-    examples, out = prepared(spark, folder, tenth(spark, folder)).examples(spark), out_dir or new_folder(spark, "sgd")
+    examples, out = prepared(spark, folder, tenth(spark, folder)).examples(spark, with_position=True), out_dir or new_folder(spark, "sgd")
     sgd_epochs_run(spark, examples, None, "kaggle", out, epochs, seed, stop_after=stop_after)
     log = sgd_epochs_run(spark, examples, None, "kaggle", out, epochs, seed, resume=True)
     known = F.when(~F.isnan("val_loss"), F.struct("val_loss", "epoch"))

@@ -118,7 +118,7 @@ def test_training_feed_is_a_seeded_permutation(spark):
 def test_training_feed_order_ignores_partitioning(spark):
     from atmoframe.plans.feeds import training_feed
     from atmoframe.plans.prepare import prepared
-    ex = prepared(spark, data_dir("sf0.01"), 20).examples(spark)
+    ex = prepared(spark, data_dir("sf0.01"), 20).examples(spark, with_position=True)
 
     def order(df):
         return [r["row_no"] for r in training_feed(df.withColumn("x", F.array(F.col("row_no").cast("float"))), None,

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 import brute
 from atmoframe import queries as q
 from atmoframe.layout import DEFAULT_LAYOUT as L
+from atmoframe.plans.prepare import prepared
 from atmoframe.plans.sgd import REPLICAS
 from atmoframe.plans.sgd import sgd_epochs
 from atmoframe.workspace import new_folder
@@ -115,7 +116,7 @@ def test_resumed_training(spark):
 
 
 def test_training_ignores_partitioning(spark):
-    table = q.prepare_table(spark, FOLDER, tenth(FOLDER))
+    table = prepared(spark, FOLDER, tenth(FOLDER)).examples(spark, with_position=True)
     logs = [sgd_epochs(spark, table.repartition(k), None, "kaggle", new_folder(spark, "sgd"), 3, batch_size=8).orderBy("epoch").toPandas()
             for k in (1, 7)]
     assert REPLICAS > 1 and logs[0]["steps"].iloc[0] > 1
