@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from atmoframe.functions.arrays import string_array_lit
 from atmoframe.layout import DEFAULT_LAYOUT, Layout
 from atmoframe.operators.least_squares import factors, solve_all
 
@@ -115,11 +114,11 @@ def mse_by(scored: DataFrame, group: str, n_targets: int) -> DataFrame:
 
 def per_target_mse(scored: DataFrame, targets: list[str]) -> DataFrame:
     """``pos, target, rows, mse`` per target (partial aggregation over at most 368 keys per task)."""
-    names = string_array_lit(targets)
-    return (scored.select(F.posexplode(squared_errors(F.col("pred"), F.col("y"))).alias("pos", "se"))
-            .groupBy("pos")
-            .agg(F.count(F.lit(1)).alias("rows"), F.avg("se").alias("mse"))
-            .select(F.col("pos").cast("int"), F.get(names, F.col("pos")).alias("target"), "rows", "mse"))
+    names = scored.sparkSession.createDataFrame(list(enumerate(targets)), "pos int, target string")
+    found = (scored.select(F.posexplode(squared_errors(F.col("pred"), F.col("y"))).alias("pos", "se"))
+             .groupBy("pos")
+             .agg(F.count(F.lit(1)).alias("rows"), F.avg("se").alias("mse")))
+    return names.join(found, "pos", "left").select("pos", "target", F.coalesce("rows", F.lit(0)).alias("rows"), "mse")
 
 
 # ---- ridge fit ----------------------------------------------------------------------------

@@ -102,6 +102,7 @@ def steps_per_epoch(shard_rows: DataFrame, presets: tuple[str, ...] = PRESET_NAM
     agg = (labelled.groupBy("preset")
            .agg(F.sum(F.when(F.col("split") == "train", F.col("rows")).otherwise(0)).cast("long").alias("train_rows"),
                 F.sum(F.when(F.col("split") == "valid", F.col("rows")).otherwise(0)).cast("long").alias("valid_rows")))
-    return agg.select("preset", "train_rows", "valid_rows",
+    every = shard_rows.sparkSession.createDataFrame([(p,) for p in presets], "preset string")
+    return every.join(agg, "preset", "left").na.fill(0).select("preset", "train_rows", "valid_rows",
                       steps(F.col("train_rows"), batch_size).alias("steps"),
                       steps(F.col("valid_rows"), batch_size).alias("valid_steps"))

@@ -23,7 +23,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from atmoframe.functions.arrays import product_of
 from atmoframe.layout import DEFAULT_LAYOUT, Layout
@@ -96,11 +95,12 @@ def usable_files(file_rows: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataF
 def scan_cells(file_rows: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """``year, month, day, second, kind, cell, vars``: per complete file and cell, each gridded variable.
 
-    Variables whose last dimension is the cell count are kept; element
-    ``l * cells + c`` gives level ``l`` of cell ``c``.  Other shapes are left out.
+    Variables with a value for each cell, or for each level and cell, are kept;
+    element ``l * cells + c`` gives level ``l`` of cell ``c``.  Other shapes are left out.
     """
     cells = layout.cells
-    gridded = F.map_filter("vars", lambda k, v: F.element_at(v["dims"], -1) == cells)
+    shapes = [F.array(F.lit(layout.levels), F.lit(cells)), F.array(F.lit(cells))]
+    gridded = F.map_filter("vars", lambda k, v: v["dims"].isin(shapes))
 
     def at_cell(c: Column) -> Column:
         per_var = F.transform_values(
@@ -256,11 +256,3 @@ def present_files(file_rows: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> Data
 def missing_files(manifest: DataFrame, file_rows: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """Manifest files not yet downloaded complete."""
     return manifest.join(present_files(file_rows, layout), "path", "left_anti")
-
-
-SCAN_SCHEMA = T.StructType([
-    T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType()),
-    T.StructField("day", T.IntegerType()), T.StructField("second", T.IntegerType()),
-    T.StructField("kind", T.StringType()), T.StructField("cell", T.IntegerType()),
-    T.StructField("vars", T.MapType(T.StringType(), T.ArrayType(T.DoubleType()))),
-])

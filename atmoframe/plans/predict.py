@@ -75,9 +75,3 @@ def align_predictions(score: DataFrame, template: DataFrame) -> DataFrame:
         score.select("sample_id", F.col("row_no").alias("score_row_no")), "sample_id", "left")
     same = F.coalesce(F.col("score_row_no") == F.col("row_no"), F.lit(False))
     return matched.select("row_no", "sample_id", "score_row_no", same.alias("same_position"))
-
-
-def write_submission_input(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    """Materialise wide predictions once so that the CSV and the long view read the same rows."""
-    rows.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)

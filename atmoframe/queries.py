@@ -14,11 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atmoframe.functions.arrays import is_missing, pack_raw, string_array_lit
+from atmoframe.functions.arrays import is_missing, pack, pack_raw
 from atmoframe.layout import DEFAULT_LAYOUT as L
 from atmoframe.operators import reshape, shards, snapshots, training_log
 from atmoframe.operators.corrections import clamp_values, correction_flags, override_values
 from atmoframe.operators.ordinal import with_position
+from atmoframe.operators.repeats import repeated_inputs as repeated_inputs_of
 from atmoframe.operators.scaling import (
     DEFAULT_HOLDOUT,
     Statistics,
@@ -35,6 +36,7 @@ from atmoframe.operators.scoring import per_target_mse as per_target_mse_of
 from atmoframe.operators.validation import layout_check as layout_check_of
 from atmoframe.operators.validation import scoring_missing_report as scoring_missing_report_of
 from atmoframe.plans import feeds
+from atmoframe.plans.extend import extend_statistics
 from atmoframe.plans.fit import fit_and_validate as fit_and_validate_run
 from atmoframe.plans.fit import fit_regressor as fit_regressor_run
 from atmoframe.plans.fit import model_search as model_search_run
@@ -316,15 +318,14 @@ def correction_counts(spark: SparkSession, folder: str, n_holdout: int = DEFAULT
     rows = corrected_predictions(_t(spark, folder, "column_score"), _stats(spark, folder, n_holdout), model, L)
     flags = rows.select(F.posexplode(F.arrays_zip(correction_flags(F.col("p"), F.col("raw"), L).alias("f"),
                                                   F.col("value").alias("v"))).alias("pos", "e"))
-    water = [t for t, _ in L.water_pairs]
-    names = string_array_lit(model.targets)
-    return (flags.where(F.col("pos").isin(water))
+    water = spark.createDataFrame([(t, model.targets[t]) for t, _ in L.water_pairs], "pos int, target string")
+    found = (flags.where(F.col("pos").isin([t for t, _ in L.water_pairs]))
             .groupBy("pos")
             .agg(F.count(F.lit(1)).alias("n_rows"),
                  F.sum(F.col("e.f.override").cast("long")).alias("n_override"),
                  F.sum(F.col("e.f.clamp").cast("long")).alias("n_clamp"),
-                 F.sum(is_missing(F.col("e.v")).cast("long")).alias("n_nan"))
-            .select(F.get(names, F.col("pos")).alias("target"), "n_rows", "n_override", "n_clamp", "n_nan"))
+                 F.sum(is_missing(F.col("e.v")).cast("long")).alias("n_nan")))
+    return water.join(found, "pos", "left").na.fill(0).select("target", "n_rows", "n_override", "n_clamp", "n_nan")
 
 
 def align_predictions(spark: SparkSession, folder: str) -> DataFrame:
@@ -409,7 +410,30 @@ def _network_rows(spark: SparkSession, folder: str, n_holdout: int) -> DataFrame
     """``row_no, sample_id, raw, pred`` of the network with the folder's weights."""
     rows = pack_inputs(_t(spark, folder, "column_score"), L).withColumn("raw", F.col("x"))
     return network_scores(standardize_inputs(rows, _stats(spark, folder, n_holdout)),
-                          weights_from_layers(_t(spark, folder, "column_network_weights")))
+                          weights_from_layers(_t(spark, folder, "column_network_weights")), key="row_no")
+
+
+def repeated_inputs(spark: SparkSession, folder: str) -> DataFrame:
+    """Input states that occur more than once across training, validation, scoring and snapshot data."""
+    n = tenth(spark, folder)
+    train = with_position(_t(spark, folder, "column_train").select("row_no", pack(L.input_names).alias("x")), "row_no")
+    split = F.when(shards.table_shard(F.col("ordinal"), n).isin(list(shards.VALIDATION_SHARDS)), F.lit("valid")).otherwise(F.lit("train"))
+    cells = snapshots.pair_cells(snapshots.file_pairs(_files(spark, folder), L), L, with_y=False)
+    return repeated_inputs_of(
+        train.select(split.alias("split"), "row_no", "x")
+        .unionByName(pack_inputs(_t(spark, folder, "column_score"), L).select(F.lit("score").alias("split"), "row_no", "x"))
+        .unionByName(cells.select(F.lit("snapshot").alias("split"), F.lit(None).cast("long").alias("row_no"), "x")))
+
+
+def stats_extend(spark: SparkSession, folder: str, out_dir: str | None = None, state_path: str | None = None) -> DataFrame:
+    """The export's statistics extended by the archived snapshots, without reading the export again.
+
+    ``state_path`` is the folder ``state`` that an earlier run left in its ``out_dir``; snapshots in it are not read again.
+    """
+    export = prepared(spark, folder, tenth(spark, folder)).moments(spark)
+    weights = weights_of(_t(spark, folder, "target_template"), L)
+    return extend_statistics(spark, export, _t(spark, folder, "snapshot_vars"), weights, out_dir or new_folder(spark, "extended"),
+                             state_path).select("pos", "name", "n", "mean", "std", "scale")
 
 
 # ---- whole runs ------------------------------------------------------------------------------

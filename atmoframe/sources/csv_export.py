@@ -14,13 +14,15 @@ from pyspark.sql import types as T
 from atmoframe.layout import DEFAULT_LAYOUT, Layout
 from atmoframe.sources.tables import pack_measures
 
-CSV_OPTIONS = {"nanValue": "NaN", "positiveInf": "Infinity", "negativeInf": "-Infinity"}
+#: Spellings of odd numbers; white space, empty strings and quotes in ids are kept, and a missing id is no empty one.
+CSV_OPTIONS = {"nanValue": "NaN", "positiveInf": "Infinity", "negativeInf": "-Infinity", "nullValue": "\\N", "escape": '"',
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 KEY_TYPES = {"row_no": T.LongType(), "sample_id": T.StringType(), "grid_cell": T.IntegerType()}
 
 
 def header_columns(spark: SparkSession, path: str) -> list[str]:
     """Column names from the header line (no data is parsed or inferred)."""
-    return spark.read.option("header", True).option("inferSchema", False).csv(path).columns
+    return spark.read.options(**CSV_OPTIONS).option("header", True).csv(path).columns
 
 
 def export_schema(columns: list[str], layout: Layout = DEFAULT_LAYOUT) -> T.StructType:

@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from atmoframe.sources.csv_export import CSV_OPTIONS
 from atmoframe.workspace import join_path
 
-CSV_OPTIONS = {"nanValue": "NaN", "positiveInf": "Infinity", "negativeInf": "-Infinity"}
 
 
 def csv_path(out_dir: str) -> str:

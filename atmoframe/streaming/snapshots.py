@@ -15,18 +15,25 @@ Downloads land as Parquet files of ``snapshot_vars`` rows.  Each micro-batch:
    and a later download replaces the rows of the earlier one.
 
 Statistics and weights are computed once, as a batch, before the stream runs.
+
+:func:`run_prediction_stream` keeps a table of predictions in the same way.  It
+needs input files only, so they stand before the output files arrive.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from atmoframe.layout import DEFAULT_LAYOUT, Layout
-from atmoframe.operators.scaling import Statistics
-from atmoframe.operators.snapshots import TIME_KEYS, files, latest_downloads, pair_problems
+from atmoframe.operators.scaling import Statistics, standardize_inputs
+from atmoframe.operators.scoring import LinearModel, linear_scores
+from atmoframe.operators.snapshots import TIME_KEYS, files, input_file_cells, latest_downloads, pair_problems, usable_files
 from atmoframe.plans.ingest import snapshot_examples
+from atmoframe.plans.predict import corrected_scores
 from atmoframe.workspace import join_path
 
 SNAPSHOT_VARS_SCHEMA = T.StructType([
@@ -52,9 +59,9 @@ def _snapshot_status(sv: DataFrame, layout: Layout) -> DataFrame:
             .select(*TIME_KEYS, F.coalesce("status", F.lit("paired")).alias("status")))
 
 
-def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, raw_dir: str, table_dir: str,
-                 stats: Statistics, weights: list[float], layout: Layout = DEFAULT_LAYOUT) -> None:
-    """Store one micro-batch of downloads and refresh the snapshots it touched."""
+def refresh_batch(spark: SparkSession, batch: DataFrame, batch_id: int, raw_dir: str, table_dir: str,
+                  derive: Callable[[DataFrame], DataFrame]) -> None:
+    """Store one micro-batch of downloads and replace the rows that ``derive`` makes of the snapshots it touched."""
     (batch.withColumn("batch", F.lit(batch_id))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("year", "month", "batch").parquet(raw_dir))
@@ -71,38 +78,73 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, raw_dir:
            .where(month_filter & (F.col("batch") <= batch_id))
            .join(touched, TIME_KEYS, "left_semi")
            .drop("batch"))
+    (derive(raw).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*TIME_KEYS).parquet(table_dir))
+    touched.unpersist()
+
+
+def example_rows(raw: DataFrame, stats: Statistics, weights: list[float], layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """The examples of some snapshots, and a status row for each of them."""
     examples = snapshot_examples(raw, stats, weights, layout).select(
         *EXAMPLE_COLUMNS, F.lit("example").alias("status"))
     status = _snapshot_status(raw, layout).select(
         *TIME_KEYS, F.lit(None).cast("int").alias("cell"), F.lit(None).cast("int").alias("shard"),
         F.lit(None).cast("array<float>").alias("x"), F.lit(None).cast("array<float>").alias("y"), "status")
-    (examples.unionByName(status)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*TIME_KEYS).parquet(table_dir))
-    touched.unpersist()
+    return examples.unionByName(status)
 
 
-def run_snapshot_stream(spark: SparkSession, landing: str, work_dir: str, checkpoint: str,
-                        stats: Statistics, weights: list[float], layout: Layout = DEFAULT_LAYOUT,
-                        files_per_batch: int = 1) -> str:
-    """Process everything landed so far; returns the example table folder."""
-    raw_dir, table_dir = join_path(work_dir, "raw"), join_path(work_dir, "examples")
+def prediction_rows(raw: DataFrame, stats: Statistics, model: LinearModel, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """Corrected predictions for the cells of whole input files, and a status row for each file."""
+    inputs = files(latest_downloads(raw.where(F.col("kind") == "mli")))
+    cells = input_file_cells(inputs, layout).withColumn("raw", F.col("x"))
+    scored = corrected_scores(linear_scores(standardize_inputs(cells, stats), model), stats, layout)
+    whole = usable_files(inputs, layout).select(*TIME_KEYS, F.lit("predicted").alias("found"))
+    status = inputs.select(*TIME_KEYS).join(whole, TIME_KEYS, "left").select(
+        *TIME_KEYS, F.lit(None).cast("int").alias("cell"), F.lit(None).cast("array<double>").alias("p"),
+        F.coalesce("found", F.lit("incomplete_input")).alias("status"))
+    return scored.select(*TIME_KEYS, "cell", F.col("value").alias("p"), F.lit("prediction").alias("status")).unionByName(status)
+
+
+def _run(spark: SparkSession, landing: str, work_dir: str, table: str, checkpoint: str,
+         derive: Callable[[DataFrame], DataFrame], files_per_batch: int) -> str:
+    raw_dir, table_dir = join_path(work_dir, "raw"), join_path(work_dir, table)
     stream = (spark.readStream.schema(SNAPSHOT_VARS_SCHEMA)
               .option("maxFilesPerTrigger", files_per_batch).parquet(landing))
     query = (stream.writeStream
-             .foreachBatch(lambda df, bid: ingest_batch(spark, df, bid, raw_dir, table_dir, stats, weights, layout))
+             .foreachBatch(lambda df, bid: refresh_batch(spark, df, bid, raw_dir, table_dir, derive))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
     return table_dir
 
 
+def run_snapshot_stream(spark: SparkSession, landing: str, work_dir: str, checkpoint: str,
+                        stats: Statistics, weights: list[float], layout: Layout = DEFAULT_LAYOUT,
+                        files_per_batch: int = 1) -> str:
+    """Process everything landed so far; returns the example table folder."""
+    return _run(spark, landing, work_dir, "examples", checkpoint, lambda raw: example_rows(raw, stats, weights, layout), files_per_batch)
+
+
+def run_prediction_stream(spark: SparkSession, landing: str, work_dir: str, checkpoint: str, stats: Statistics,
+                          model: LinearModel, layout: Layout = DEFAULT_LAYOUT, files_per_batch: int = 1) -> str:
+    """Score the input files among everything landed so far; returns the prediction table folder."""
+    return _run(spark, landing, work_dir, "predictions", checkpoint, lambda raw: prediction_rows(raw, stats, model, layout), files_per_batch)
+
+
+PREDICTIONS = "cell int, p array<double>, status string, year int, month int, day int, second int"
+
+
+def current_predictions(spark: SparkSession, table_dir: str) -> DataFrame:
+    """``year, month, day, second, cell, p`` of every input file whose latest download is whole."""
+    return spark.read.schema(PREDICTIONS).parquet(table_dir).where(F.col("cell").isNotNull()).select(*TIME_KEYS, "cell", "p")
+
+
 def current_examples(spark: SparkSession, table_dir: str) -> DataFrame:
     """The example rows of the table (status rows left out)."""
     return spark.read.parquet(table_dir).where(F.col("cell").isNotNull()).select(*EXAMPLE_COLUMNS)
 
 
 def quarantined(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Snapshots that are still unpaired or malformed, with the reason."""
-    return (spark.read.parquet(table_dir).where(F.col("cell").isNull() & (F.col("status") != "paired"))
+    """Snapshots of either table that are still unpaired, incomplete or malformed, with the reason."""
+    return (spark.read.parquet(table_dir).where(F.col("cell").isNull() & ~F.col("status").isin("paired", "predicted"))
             .select(*TIME_KEYS, "status"))
