@@ -28,7 +28,10 @@ def join_by_key(rows: DataFrame, keyed: DataFrame, key: str, uses: str) -> DataF
 
 
 def number_rows(rows: DataFrame) -> DataFrame:
-    """The rows, stored with a unique number in ``_row``, by which what is found out about a row can be joined back."""
+    """The rows, stored as structs ``doc`` beside a unique number ``row``, by which what is found out about a row is joined back.
+
+    Within the struct, columns of any name clash with nothing.
+    """
     folder = new_folder(rows.sparkSession, "numbered-rows")
-    rows.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    rows.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).write.parquet(folder)
     return rows.sparkSession.read.parquet(folder)

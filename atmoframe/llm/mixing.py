@@ -105,6 +105,8 @@ def write_mix(docs: DataFrame, folder: str, **options: object) -> None:
     A column named shard is replaced.  Tasks write runs of a shard's order, so a shard has as many files as its size needs.
     """
     rows = number_rows(docs)
-    drawn = draw_mix(rows, keep=["_row"], **options).select("_row", F.explode("copies").alias("_copy"))
-    (rows.join(drawn, "_row").select(*[F.col(c) for c in docs.columns if c != "shard"], F.col("_copy.shard").alias("shard"), "_copy")
-         .repartitionByRange("_copy").sortWithinPartitions("_copy").drop("_copy").write.partitionBy("shard").parquet(folder))
+    drawn = draw_mix(rows.select("row", "doc.doc_id", "doc.text", "doc.source"), keep=["row"], **options)
+    placed = rows.join(drawn.select("row", F.explode("copies").alias("copy")), "row")
+    (placed.repartitionByRange("copy").sortWithinPartitions("copy")
+           .select(*[F.col("doc")[c].alias(c) for c in docs.columns if c != "shard"], "copy.shard")
+           .write.partitionBy("shard").parquet(folder))

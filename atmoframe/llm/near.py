@@ -15,7 +15,7 @@ from atmoframe.llm.text import mix, slices, word_hashes
 from atmoframe.workspace import new_folder
 
 #: Members of a bucket that one task compares with as many others.
-BLOCK = 256
+BLOCK = 512
 
 #: Rows with an id of at most 16 bytes that may be broadcast; more are joined by a shuffle.
 SMALL = 1_000_000
@@ -105,6 +105,34 @@ def candidates(sets: DataFrame) -> DataFrame:
     return shared.join(sets.select("set_id", "doc_id"), "set_id")
 
 
+def common_sizes(flat: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """How many n-grams each two sets have in common, given the n-grams as numbers from 0 on and the sets' offsets."""
+    n, sizes = len(at) - 1, np.diff(at)
+    held = np.bincount(flat)
+    shared = np.flatnonzero(held > 1)  # the others are in one set only
+    number = np.full(len(held), -1)
+    number[shared] = np.arange(len(shared))
+    column, row = number[flat], np.repeat(np.arange(n), sizes)
+    row, column = row[column >= 0], column[column >= 0]
+    both = np.zeros((n, n), np.float32)
+    if len(row) * 50 > n * len(shared):  # near copies share most n-grams: multiply 0/1 matrices, some columns at a time
+        order = np.argsort(column, kind="stable")
+        row, column = row[order], column[order]
+        for first in range(0, len(shared), 4096):
+            a, b = np.searchsorted(column, [first, first + 4096])
+            part = np.zeros((n, min(4096, len(shared) - first)), np.float32)
+            part[row[a:b], column[a:b] - first] = 1
+            both += part @ part.T
+        return both
+    mark, ends = np.zeros(len(shared), bool), np.searchsorted(row, np.arange(n + 1))
+    for i in range(n):
+        own = column[ends[i]:ends[i + 1]]
+        mark[own] = True
+        both[i] = np.bincount(row, mark[column], n)
+        mark[own] = False
+    return both
+
+
 def compare(batch: pa.Table, similarity: float) -> tuple[np.ndarray, np.ndarray]:
     """Number of links of each set in a block, and the first set of those that links join it to.
 
@@ -116,34 +144,29 @@ def compare(batch: pa.Table, similarity: float) -> tuple[np.ndarray, np.ndarray]
     flat = np.unique(np.asarray(grams.flatten()), return_inverse=True)[1]
     sizes, n = np.diff(at), len(at) - 1
     side = np.asarray(batch.column("side"))
-    two = side.min() != side.max()
+    open_ = ~np.eye(n, dtype=bool)
+    if side.min() != side.max():
+        open_ &= side != side[:, None]
     bucket = batch.column("bucket")[0].as_py()
-    earlier = [{p for p in places if p < bucket} for places in batch.column("buckets").to_pylist()]
     holders: dict[int, list[int]] = {}
-    for i, places in enumerate(earlier):
+    for i, places in enumerate(batch.column("buckets").to_pylist()):
         for p in places:
-            holders.setdefault(p, []).append(i)
-    links, group, mark = np.zeros(n, np.int64), np.arange(n), np.zeros(flat.max() + 1, bool)
-    for i in range(n - 1):
-        open_ = np.arange(n) > i
-        if two:
-            open_ &= side != side[i]
-        for p in earlier[i]:
-            open_[holders[p]] = False
-        open_ &= (np.minimum(sizes, sizes[i]) >= similarity * np.maximum(sizes, sizes[i]))
-        if not open_.any():
-            continue
-        own = flat[at[i]:at[i + 1]]
-        mark[own] = True
-        both = np.add.reduceat(mark[flat], at[:-1], dtype=np.int64)
-        mark[own] = False
-        found = np.flatnonzero(open_ & (both >= similarity * (sizes + sizes[i] - both)))
-        if len(found):
-            links[i] += len(found)
-            links[found] += 1
-            joined = np.unique(group[np.append(found, i)])
-            group[np.isin(group, joined)] = joined[0]
-    return links, group
+            if p < bucket:
+                holders.setdefault(p, []).append(i)
+    for held in holders.values():
+        if len(held) > 1:
+            open_[np.ix_(held, held)] = False
+    if not open_.any():
+        return np.zeros(n, np.int64), np.arange(n)
+    both = common_sizes(flat, at)
+    linked = open_ & (both >= similarity * (sizes + sizes[:, None] - both))
+    group = np.arange(n)
+    while True:  # each set takes the first group among its links' until none changes
+        first = np.minimum(group, np.where(linked, group, n).min(1))
+        first = first[first]
+        if (first == group).all():
+            return linked.sum(1), group
+        group = first
 
 
 def verify(found: DataFrame, docs: DataFrame, n: int, similarity: float) -> DataFrame:
@@ -262,15 +285,15 @@ def keep_one(docs: DataFrame, **options: float) -> DataFrame:
     Each row is judged by its own text, whether its doc_id is null, repeated or unique.
     """
     spark = docs.sparkSession
-    docs_by_row = number_rows(docs)
-    classes = join_similar(docs_by_row.select(F.col("_row").alias("doc_id"), "text"), **options)
-    classes = classes.where("n_copies > 1 OR n_links > 0").select(F.col("doc_id").alias("_row"), "class_id")
+    rows = number_rows(docs)
+    classes = join_similar(rows.select(F.col("row").alias("doc_id"), "doc.text"), **options)
+    classes = classes.where("n_copies > 1 OR n_links > 0").select(F.col("doc_id").alias("row"), "class_id")
     folder = new_folder(spark, "near-groups")
-    classes.join(docs_by_row.select("_row", "doc_id"), "_row").write.parquet(folder)
+    classes.join(rows.select("row", "doc.doc_id"), "row").write.parquet(folder)
     members = spark.read.parquet(folder)
-    first = members.groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"))
+    first = members.groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"))
     folder = new_folder(spark, "near-copies")
-    members.join(first.select(F.col("first._row").alias("_row")), "_row", "left_anti").select("_row").write.parquet(folder)
+    members.join(first.select("first.row"), "row", "left_anti").select("row").write.parquet(folder)
     copies = spark.read.parquet(folder)
     small = copies.count() <= SMALL
-    return docs_by_row.join(F.broadcast(copies) if small else copies, "_row", "left_anti").select(*docs.columns)
+    return rows.join(F.broadcast(copies) if small else copies, "row", "left_anti").select("doc.*")

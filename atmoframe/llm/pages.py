@@ -6,20 +6,27 @@ import html
 import math
 import random
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: The inside of a tag.  A quote counts only where it opens a whole attribute value; elsewhere it is a character like others.
+INSIDE = r"""(?:=\s*+(?:"[^"]*+"|'[^']*+')|[^>])*+"""
+
 #: Comments, declarations, elements whose content is no text, and tags.  Of those elements only an svg can close itself.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<svg(?=[\s/])[^>]*/>"
-    r"|<(script|style|noscript|template|textarea|svg|title|select|iframe)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-z][a-z0-9:-]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""", re.I | re.S)
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<svg(?=[\s/])[^>]*+(?<=/)>"
+    rf"|<(script|style|noscript|template|textarea|svg|title|select|iframe)(?=[\s/>]){INSIDE}>.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-z][a-z0-9:-]*+)({INSIDE}|[^>]*+)>", re.I | re.S)
+
+#: What the end of a page can cut short: a tag, or a comment or element whose content is no text.
+UNFINISHED = re.compile(r"<[a-z/!?]", re.I)
+CLOSED = re.compile(r"(?:--|</[a-z]+\s*)>\Z", re.I)
 
 #: Elements that start a block of text; all others run on within one.
 BLOCKS = frozenset("""html head body main article section div nav header footer aside form fieldset ul ol li dl dt dd table thead
@@ -54,14 +61,17 @@ class Page:
     def __init__(self, source: str) -> None:
         self.tag, self.parent, self.depth, self.words = ["html"], [0], [0], [(0, 0)]
         self.chars, self.linked, self.links, self.blocks = [0], [0], [0], []
-        stack, run, in_link, last = [0], [], False, 0
-        for m in MARKUP.finditer(source):
+        stack, run, in_link, last, open_tags = [0], [], False, 0, Counter()
+        end = source.rfind(">") + 1  # no tag ends behind it, so none needs to be looked for there
+        for m in MARKUP.finditer(source, 0, end):
             if m.start() > last:
                 run.append(source[last:m.start()])
                 if in_link:
                     self.linked[stack[-1]] += m.start() - last
             last = m.end()
             if not m[3]:
+                if last == end and (m[1] or m[0].startswith("<!--")) and not CLOSED.search(m[0][-40:]):
+                    last = len(source)
                 continue
             tag = m[3].lower()
             if tag == "a":
@@ -73,13 +83,13 @@ class Page:
                 self._end_block(stack[-1], run)
                 in_link = False
                 if m[2]:
-                    for i in range(len(stack) - 1, 0, -1):
-                        if self.tag[stack[i]] == tag:
-                            del stack[i:]
+                    while open_tags[tag]:
+                        open_tags[closed := self.tag[stack.pop()]] -= 1
+                        if closed == tag:
                             break
                     continue
                 while len(stack) > 1 and self.tag[stack[-1]] in CLOSES.get(tag, ()):
-                    stack.pop()
+                    open_tags[self.tag[stack.pop()]] -= 1
                 if tag != "hr":
                     self.tag.append(tag)
                     self.parent.append(stack[-1])
@@ -88,7 +98,9 @@ class Page:
                     for x in (self.chars, self.linked, self.links):
                         x.append(0)
                     stack.append(len(self.tag) - 1)
-        run.append(source[last:])
+                    open_tags[tag] += 1
+        cut = UNFINISHED.search(source, max(last, end))
+        run.append(source[last:cut.start() if cut else len(source)])
         self._end_block(stack[-1], run)
 
     def _end_block(self, at: int, run: list[str]) -> None:
@@ -99,12 +111,20 @@ class Page:
         run.clear()
 
 
-@lru_cache(4096)
+#: What is known of attributes met before; pages of a site share theirs.
+KNOWN: dict[str, tuple[int, int]] = {}
+
+
 def attribute_words(attributes: str) -> tuple[int, int]:
     """How many words of class, id and role point to the article, and how many to what surrounds it."""
+    if attributes in KNOWN:
+        return KNOWN[attributes]
     names = " ".join(re.findall(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", attributes, re.I))
     words = set(re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", names).lower()))
-    return len(words & MAIN_WORDS), len(words & OTHER_WORDS)
+    if len(KNOWN) >= 4096:
+        KNOWN.clear()
+    KNOWN[attributes] = len(words & MAIN_WORDS), len(words & OTHER_WORDS)
+    return KNOWN[attributes]
 
 
 def features(pages: list[Page]) -> np.ndarray:

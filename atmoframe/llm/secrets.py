@@ -10,17 +10,23 @@ import re
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from atmoframe.llm.joins import number_rows
+from atmoframe.workspace import new_folder
+
 #: Sixteen or more characters of keys in a row, with a digit among them or a service's own start.
 CANDIDATE = r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*[0-9]|AKIA|ASIA|gh[opsu]_|xox[abp]-|sk_live_|AIza)[A-Za-z0-9+/_\-]{16,}={0,2}"
 
 #: Whatever is assigned to a password, secret, token or key: all within quotes, or up to white space and closing marks.
-ASSIGNED = (r"""(?i)(?:passw(?:or)?d|passphrase|pwd|secret|token|key)[\w\-]{0,20}["'`\])]{0,2}[ \t]*+[=:]+>?[ \t]*+["'`]?"""
+ASSIGNED = (r"""(?i)((?:passw(?:or)?d|passphrase|pwd|secret|token|key)[\w\-]{0,20}["'`\])]{0,2}[ \t]*+[=:]+>?[ \t]*+["'`]?)"""
             r"""((?<=")[^"\n]+(?=")|(?<=')[^'\n]+(?=')|(?<=`)[^`\n]+(?=`)"""
             r"""|(?!["'`.,;)\]}]*(?:\s|$))\S+?(?=["'`.,;)\]}]*(?:\s|$)))""")
 
+#: Stands on both sides of a candidate while a text is cut; it is no character, so texts don't hold it.
+EDGE = "\uffff"
+
 #: Words that people build identifiers and paths from.
 DICTIONARY = ("account address admin api app archive article backup base blog build cache client config content copy data "
               "date default demo dev document download example export feed file final group home html http image index info "
@@ -62,22 +68,26 @@ def places(candidate: Column) -> Column:
 
 
 def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
-    """Each different candidate of each text with its first place (from 0), and a row for each different text before it.
+    """Every place where a text holds a candidate: its start (from 0) and up to 40 characters before it.
 
-    ``row`` tells apart documents that share a doc_id.
+    Each text is walked through once for each pattern: edges are put around the matches, and the text is cut at them, so
+    every second part is a candidate.  ``row`` tells apart documents that share a doc_id.
     """
-    text = F.col("text")
-    candidates = F.array_distinct(F.concat(F.regexp_extract_all("text", F.lit(CANDIDATE), 0),
-                                           F.regexp_extract_all("text", F.lit(ASSIGNED), 1)))
-    cut = F.transform(candidates, lambda c: F.struct(c.alias("candidate"), F.split(text, places(c)).alias("parts")))
-    # The text before is cut out here, so that no row of a candidate carries the whole text.
-    found = F.flatten(F.transform(cut, lambda x: F.array_distinct(F.transform(
-        F.slice(x["parts"], 1, F.size(x["parts"]) - 1), lambda part, i: F.struct(
-            x["candidate"].alias("candidate"), F.length(x["parts"][0]).cast("long").alias("start"),
-            F.right(F.when(i > 0, F.concat(F.get(x["parts"], i - 1), x["candidate"], part)).otherwise(part), F.lit(40)).alias("before"))))))
-    return docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
-                       F.col(path).cast("string").alias("path"), found.alias("found")).select(
-        "row", "doc_id", "path", F.explode("found").alias("found")).select("row", "doc_id", "path", "found.*")
+    text = F.translate("text", EDGE, " ")
+    cut = lambda pattern, marked: F.split(F.regexp_replace(text, F.lit(pattern), F.lit(marked.replace("|", EDGE))), EDGE, -1)
+    parts = docs.select(
+        F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.col(path).cast("string").alias("path"),
+        F.posexplode(F.array(cut(CANDIDATE, "|$0|"), cut(ASSIGNED, "$1|$2|"))).alias("pattern", "parts")).where(F.size("parts") > 1)
+    ends = parts.withColumn("ends", F.transform("parts", lambda part: F.right(part, F.lit(40))))
+    # Forty characters hold at most twenty parts, for each candidate has a name and a sign before it or is long.
+    before = lambda i: F.right(F.array_join(F.slice("ends", F.greatest(i - 20, F.lit(1)), F.least(i - 1, F.lit(20))), ""), F.lit(40))
+    found = ends.select("row", "doc_id", "path", "pattern", F.posexplode(F.transform(
+        F.sequence(F.lit(2), F.size("parts"), F.lit(2)), lambda i: F.struct(
+            F.get("parts", i - 1).alias("candidate"), before(i).alias("before"), F.length(F.get("parts", i - 2)).alias("gap")))
+    ).alias("place", "x")).select("row", "doc_id", "path", "pattern", "place", "x.*")
+    so_far = Window.partitionBy("row", "pattern").orderBy("place")
+    start = F.sum(F.col("gap") + F.length("candidate")).over(so_far) - F.length("candidate")
+    return found.select("row", "doc_id", "path", "candidate", start.cast("long").alias("start"), "before")
 
 
 def starter_findings(spark: SparkSession, n: int = 6000) -> DataFrame:
@@ -143,7 +153,7 @@ def scan(docs: DataFrame, forest: RandomForestClassificationModel, path: str = "
     """
     judged = forest.transform(_with_features(find_candidates(docs, path)))
     return judged.groupBy("row", "candidate").agg(
-        F.first("doc_id").alias("doc_id"), F.first("start").alias("start"), F.max(vector_to_array("_chances")[1]).alias("chance")
+        F.first("doc_id").alias("doc_id"), F.min("start").alias("start"), F.max(vector_to_array("_chances")[1]).alias("chance")
     ).select("doc_id", "candidate", "start", "chance", (F.col("chance") >= least).alias("is_secret"))
 
 
@@ -152,22 +162,20 @@ def redact(docs: DataFrame, forest: RandomForestClassificationModel, path: str =
 
     Few documents hold secrets, so what was found is sent to the texts unless it is large.
     """
-    from atmoframe.llm.joins import number_rows
-    from atmoframe.workspace import new_folder
-
     spark, rows = docs.sparkSession, number_rows(docs)
     folder = new_folder(spark, "secrets")
-    (scan(rows.withColumn("doc_id", F.col("_row")), forest, path).where("is_secret").groupBy("doc_id")
-     .agg(F.collect_set("candidate").alias("_secrets")).withColumnRenamed("doc_id", "_row").write.parquet(folder))
+    texts = rows.select(F.col("row").alias("doc_id"), "doc.text", F.col("doc")[path].alias("path"))
+    (scan(texts, forest, "path").where("is_secret").groupBy(F.col("doc_id").alias("row"))
+     .agg(F.collect_set("candidate").alias("secrets")).write.parquet(folder))
     found = spark.read.parquet(folder)
-    small = found.selectExpr("sum(size(_secrets))").first()[0] or 0
-    joined = rows.join(F.broadcast(found) if small <= 500_000 else found, "_row", "left")
+    small = found.selectExpr("sum(size(secrets))").first()[0] or 0
+    joined = rows.join(F.broadcast(found) if small <= 500_000 else found, "row", "left")
     # The longest first, for one secret may hold another.
-    longest = F.array_sort("_secrets", lambda a, b: F.length(b) - F.length(a))
-    clean = F.regexp_replace("text", F.array_join(F.transform(longest, places), "|"), F.lit(re.sub(r"([\\$])", r"\\\1", mark)))
-    text = F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(clean)
-    out = joined.withColumn("text", text)
+    longest = F.array_sort("secrets", lambda a, b: F.length(b) - F.length(a))
+    clean = F.regexp_replace("doc.text", F.array_join(F.transform(longest, places), "|"), F.lit(re.sub(r"([\\$])", r"\\\1", mark)))
+    text = F.when(F.col("secrets").isNull(), F.col("doc.text")).otherwise(clean)
+    columns = {c: F.col("doc")[c] for c in docs.columns} | {"text": text}
     if "n_chars" in docs.columns:
-        n = F.length("text").cast(docs.schema["n_chars"].dataType)
-        out = out.withColumn("n_chars", F.when(F.col("_secrets").isNull(), F.col("n_chars")).otherwise(n))
-    return out.select(*docs.columns)
+        n = F.length(text).cast(docs.schema["n_chars"].dataType)
+        columns["n_chars"] = F.when(F.col("secrets").isNull(), F.col("doc.n_chars")).otherwise(n)
+    return joined.select(*[value.alias(c) for c, value in columns.items()])

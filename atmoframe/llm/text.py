@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
@@ -107,6 +108,10 @@ def read_pieces(path: str) -> dict[bytes, int]:
     return {bytes(table[c] for c in piece): i for piece, i in file["model"]["vocab"].items() if i not in added}
 
 
+#: White space so long that the faster tokenizer's pattern can't take it in one piece.
+LONG_GAP = re.compile(r"\s{100000}")
+
+
 class ByteTokenizer:
     """Token ids under a byte-level vocabulary whose ids follow the order of its merges."""
 
@@ -114,11 +119,21 @@ class ByteTokenizer:
         import tiktoken
 
         self.coding = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=read_pieces(path), special_tokens={})
-        self.end_id = end_id
+        self.path, self.end_id = path, end_id
+
+    def ids(self, text: str) -> list[int]:
+        """The ids of one text; the few with very long white space take a slower way."""
+        if len(text) < 100_000 or not LONG_GAP.search(text):
+            return self.coding.encode_ordinary(text)
+        from tokenizers import Tokenizer
+
+        slow = Tokenizer.from_file(self.path)
+        slow.encode_special_tokens = True  # their strings in a text are ordinary text
+        return slow.encode(text, add_special_tokens=False).ids
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids (uint32) of all texts, each closed by the end id, and the len + 1 offsets between texts."""
-        ids = [np.array([*self.coding.encode_ordinary(t), self.end_id], np.uint32) for t in texts.to_pylist()]
+        ids = [np.array([*self.ids(t), self.end_id], np.uint32) for t in texts.to_pylist()]
         return np.concatenate(ids), np.cumsum([0, *map(len, ids)])
 
 
