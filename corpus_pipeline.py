@@ -31,11 +31,11 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Without documents that hold a passage of the benchmark, or a short answer together with its question."""
     out, rows = new_folder(spark, "leaks"), number_rows(docs)
-    found = overlap.find_leaks(rows.select(F.col("_row").alias("doc_id"), "text"), table(spark, folder, "benchmark"))
-    found.withColumnRenamed("doc_id", "_row").write.parquet(out)
+    found = overlap.find_leaks(rows.select(F.col("row").alias("doc_id"), "doc.text"), table(spark, folder, "benchmark"))
+    found.withColumnRenamed("doc_id", "row").write.parquet(out)
     leaks = spark.read.parquet(out)
     small = leaks.count() <= SMALL
-    return rows.join(F.broadcast(leaks) if small else leaks, "_row", "left_anti").select(*docs.columns)
+    return rows.join(F.broadcast(leaks) if small else leaks, "row", "left_anti").select("doc.*")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
