@@ -134,11 +134,16 @@ class Lattice:
                     yield rows, np.vstack((np.full((1, len(rows)), 32, np.uint8),
                                            data[at[rows] + np.arange(width)[:, None]].astype(np.uint8)))
 
-    def log_marginals(self, words: pa.Array, scores: np.ndarray) -> np.ndarray:
-        """Log probability of each word over all its segmentations, its end included."""
-        out = np.zeros(len(words))
+    def log_marginals(self, words: pa.Array, scores: np.ndarray, whole: np.ndarray, apart: np.ndarray) -> np.ndarray:
+        """Log probability of each word over all ways through its lattice, its end included.
+
+        One arc, scored ``whole``, spans the word with its end.  All other ways begin with the score ``apart`` and lead over
+        pieces.  Both have a row for each language, whose lattices differ in these scores alone.
+        """
+        out = np.zeros(whole.shape)
         for rows, chars in self.groups(words):
-            out[rows] = self.forward(self.arcs(chars, scores), chars.shape)[-1] + scores[0]
+            pieces = self.forward(self.arcs(chars, scores), chars.shape)[-1] + scores[0]
+            out[:, rows] = np.logaddexp(whole[:, rows], apart + pieces)
         return out
 
     def expected(self, words: pa.Array, scores: np.ndarray) -> np.ndarray:
@@ -180,9 +185,9 @@ def piece_scores(words: DataFrame, lattice: Lattice, rounds: int = 4) -> np.ndar
 def score_words(words: DataFrame, languages: int, tokenizer: str) -> tuple[DataFrame, int]:
     """word, n, base (log10 by add-one counts) and model (log10 for each language) of every word; all training tokens.
 
-    A word's probability in a language is its discounted share of the language's tokens; the weight that the
-    discounts free goes to its share among all tokens, discounted too, and the weight freed there to its marginal
-    over the lattice.  The discount is the number of words seen once, by those seen once and, doubly, twice.
+    In a word's lattice the arc that spans it has its discounted share of the language's tokens, and of the weight that
+    the discounts free its share among all tokens, discounted too.  What is freed there goes to the ways over pieces.
+    The discount is the number of words seen once, by those seen once and, doubly, twice.
     """
     total, distinct, once, twice, tokens, kinds = words.select(
         F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2),
@@ -201,8 +206,8 @@ def score_words(words: DataFrame, languages: int, tokenizer: str) -> tuple[DataF
             by = np.vstack((np.asarray(batch.column("by_language").flatten()).reshape(-1, languages).T, n))
             with np.errstate(divide="ignore"):
                 seen = np.log(np.maximum(by - discount, 0) / np.maximum(tokens, 1))
-                everywhere = np.logaddexp(seen[-1], np.log(free[-1]) + lattice.log_marginals(word, scores))
-                model = np.logaddexp(seen[:-1], np.log(free[:-1]) + everywhere) / math.log(10)
+                whole = np.logaddexp(seen[:-1], np.log(free[:-1]) + seen[-1])
+                model = lattice.log_marginals(word, scores, whole, np.log(free[:-1] * free[-1])) / math.log(10)
             yield pa.RecordBatch.from_arrays([
                 word, pa.array(n), pa.array(np.log10((n + 1) / (total + distinct + 1))),
                 pa.ListArray.from_arrays(pa.array(np.arange(0, model.size + 1, languages, dtype=np.int32)),
@@ -212,6 +217,19 @@ def score_words(words: DataFrame, languages: int, tokenizer: str) -> tuple[DataF
     return words.mapInArrow(score, "word string, n bigint, base double, model array<double>"), total
 
 
+def least_count(words: DataFrame, most: int) -> int:
+    """The least count from which on no more than ``most`` words are so frequent, from a histogram of the counts."""
+    rows = words.groupBy(F.floor(F.log2(F.greatest("n", F.lit(1))) * 16).alias("step")).agg(
+        F.count("*").alias("words"), F.min("n").alias("least"), F.max("n").alias("greatest")).orderBy(F.desc("step")).collect()  # sixteen for each doubling
+    least = rows[0]["greatest"] + 1 if rows else 0
+    for row in rows:
+        most -= row["words"]
+        if most < 0:
+            break
+        least = row["least"]
+    return least
+
+
 def score_texts(docs: DataFrame, tokenizer: str, held_out: str, frequent: int = FREQUENT, most_languages: int = 7) -> DataFrame:
     """The log10 probability of every text, learnt from the texts for which the SQL condition ``held_out`` is not true.
 
@@ -244,7 +262,7 @@ def score_texts(docs: DataFrame, tokenizer: str, held_out: str, frequent: int =
     scored = spark.read.parquet(folder)
     texts_by = np.array((counted.where(F.col("word") == END).first() or {"by_language": [0] * languages})["by_language"]) + 0.5
     prior = np.log10(texts_by / texts_by.sum())
-    common = spark.sparkContext.broadcast(scored.orderBy(F.desc("n"), "word").limit(frequent).toArrow())
+    common = spark.sparkContext.broadcast(scored.where((F.col("n") >= least_count(counted, frequent)) | (F.col("word") == END)).toArrow())
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, row = common.value.combine_chunks(), TaskContext.get().partitionId() << 33
