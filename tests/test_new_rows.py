@@ -14,8 +14,12 @@ from atmoframe import queries as q
 from atmoframe.layout import DEFAULT_LAYOUT as L
 from atmoframe.operators.network import network_scores, weights_from_layers
 from atmoframe.operators.repeats import repeated_inputs
+from atmoframe.operators.scaling import Statistics, input_half, target_half
+from atmoframe.operators.scoring import LinearModel
+from atmoframe.operators.snapshots import files, latest_downloads, usable_files
 from atmoframe.plans.prepare import prepared
 from atmoframe.sources import csv_export, submission, tfrecord
+from atmoframe.streaming.snapshots import current_predictions, quarantined, run_prediction_stream
 from atmoframe.workspace import new_folder
 from table_folders import data_dir
 
@@ -117,3 +121,25 @@ def test_reports_have_their_rows_without_data(spark, tmp_path):
     assert [tuple(r) for r in per_target_mse(none, ["a", "b"]).orderBy("pos").collect()] == [(0, "a", 0, None), (1, "b", 0, None)]
     counts = steps_per_epoch(spark.createDataFrame([], "shard int, rows bigint")).collect()
     assert sorted(tuple(r) for r in counts) == [(p, 0, 0, 0, 0) for p in ("12files", "additional", "kaggle")]
+
+
+def test_halves_of_the_statistics_table(spark):
+    table = q.stats_table(spark, data_dir("odd"), 7)
+    inputs, targets = (half(table).orderBy("pos").collect() for half in (input_half, target_half))
+    assert [r["name"] for r in inputs] == L.input_names and [r["name"] for r in targets] == L.target_names
+    assert [r["pos"] for r in targets] == list(range(len(targets)))
+
+
+def test_incomplete_input_files_are_quarantined_until_they_land_whole(spark, tmp_path):
+    folder, landing = data_dir("odd"), str(tmp_path / "landing")
+    rows = latest_downloads(spark.read.parquet(folder + "/snapshot_vars.parquet")).where("kind = 'mli'")
+    whole = usable_files(files(rows)).select("path").orderBy("path").first()["path"]
+    one = rows.where(F.col("path") == whole)
+    stats = Statistics.from_table(q.stats_table(spark, folder, 7))
+    model = LinearModel.from_table(spark.read.parquet(folder + "/linear_model.parquet"), L.n_inputs)
+    # The file lands without one of its variables, and is downloaded again an hour later.
+    for part, cells in ((one.where("var_name <> 'state_t'"), 0), (one.withColumn("fetched_at", F.expr("fetched_at + INTERVAL 1 HOUR")), 384)):
+        part.coalesce(1).write.mode("append").parquet(landing)
+        table = run_prediction_stream(spark, landing, str(tmp_path / "work"), str(tmp_path / "checkpoint"), stats, model)
+        assert current_predictions(spark, table).count() == cells
+        assert [r["status"] for r in quarantined(spark, table).collect()] == ([] if cells else ["incomplete_input"])
