@@ -53,6 +53,7 @@ from atmoframe.plans.prepare import prepared, weighted_measures
 from atmoframe.operators.network import network_scores, weights_from_layers
 from atmoframe.plans.sgd import EPOCHS, REPLICAS
 from atmoframe.plans.sgd import sgd_epochs as sgd_epochs_run
+from atmoframe.plans.tune_network import tune_network
 from atmoframe.sources import chunks, submission, tfrecord
 from atmoframe.sources.tables import pack_inputs, pack_measures, read_table, target_weights as weights_of, weight_vector as weight_vector_of
 from atmoframe.workspace import join_path, new_folder
@@ -485,6 +486,15 @@ def resume_training(spark: SparkSession, folder: str, stop_after: int = 25, epoc
         F.coalesce(F.col("epoch") == F.col("best_epoch"), F.lit(False)).alias("best"))
 
 
+def network_fine_tune(spark: SparkSession, folder: str, trained: int = 45, epochs: int = EPOCHS, seed: int = 42,
+                      out_dir: str | None = None) -> DataFrame:
+    """The column network trained on, after ``trained`` of ``epochs``, with table and snapshot examples; the best epoch's weights."""
+    n = tenth(spark, folder)
+    return tune_network(spark, _t(spark, folder, "column_network_weights"), prepared(spark, folder, n).examples(spark, with_position=True),
+                        ingested(spark, folder, n).examples(spark), "additional", out_dir or new_folder(spark, "network"), trained,
+                        epochs, seed)
+
+
 def snapshot_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Per target, the linear model's error on archived snapshots before and after the water corrections."""
     stats, model = _stats(spark, folder, tenth(spark, folder)), _model(spark, folder)
