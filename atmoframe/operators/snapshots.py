@@ -47,8 +47,8 @@ def needed_variables(kind: str, layout: Layout = DEFAULT_LAYOUT) -> list[str]:
 
 
 def is_complete(field_values: Column, dims: Column) -> Column:
-    """True when a variable holds as many values as its declared shape."""
-    return F.size(field_values).cast("long") == product_of(dims)
+    """True when a variable holds as many values as its declared shape; false also if either is null."""
+    return F.coalesce(F.size(field_values).cast("long") == product_of(dims), F.lit(False))
 
 
 def latest_downloads(sv: DataFrame) -> DataFrame:

@@ -170,16 +170,23 @@ def downloads(folder):
     """Each path's latest download: its key and its variables, each with shape, values and whether they fit."""
     rows = brute.table(folder, "snapshot_vars")
     rows = rows[rows["fetched_at"] == rows.groupby("path")["fetched_at"].transform("max")].drop_duplicates(["path", "var_name"])
+    fits = lambda r: r.field_values is not None and len(r.field_values) == np.prod(r.dims)
     return {path: ((*map(int, f.iloc[0][TIME]), f.iloc[0]["kind"]), {
-        r.var_name: (list(r.dims), np.asarray(r.field_values, float), len(r.field_values) == np.prod(r.dims)) for r in f.itertuples()})
+        r.var_name: (list(r.dims), np.asarray(r.field_values, float), fits(r)) for r in f.itertuples()})
         for path, f in rows.groupby("path")}
 
 
-def pairs(folder):
-    """Inputs and raw targets of all cells of every snapshot with two files whose needed variables are whole."""
+def needed():
+    """The variables that an input file and an output file must hold."""
     profiles = ["state_t", "state_q0001", "state_q0002", "state_q0003", "state_u", "state_v"]
     inputs = list(dict.fromkeys(c if c in L.input_names[360:376] else c.rpartition("_")[0] for c in L.input_names))
-    outputs = profiles + [f"cam_out_{x}" for x in "NETSW FLWDS PRECSC PRECC SOLS SOLL SOLSD SOLLD".split()]
+    return {"mli": inputs, "mlo": profiles + [f"cam_out_{x}" for x in "NETSW FLWDS PRECSC PRECC SOLS SOLL SOLSD SOLLD".split()]}
+
+
+def pairs(folder):
+    """Inputs and raw targets of all cells of every snapshot with two files whose needed variables are whole."""
+    inputs, outputs = needed().values()
+    profiles = outputs[:6]
     files = {key: vs for key, vs in downloads(folder).values()}
 
     def cells(vs, names):
@@ -201,6 +208,51 @@ def snapshot_shards(folder):
                            for y, m, d, s in pairs(folder)] or [np.zeros(0, int)])
 
 
+def check_reports(spark, folder):
+    """Compare both reports of unusable files with a plain search, and return the problems."""
+    files, problems, whole = {}, set(), set()
+    for path, ((*time, kind), vs) in downloads(folder).items():
+        files.setdefault(tuple(time), {})[kind] = vs
+        if all(x in vs and vs[x][2] for x in needed()[kind]):
+            whole.add(path)
+    for time, kinds in files.items():
+        for kind, names in needed().items():
+            if kind not in kinds:
+                problems.add((*time, f"missing_{kind}", None))
+                continue
+            problems |= {(*time, "missing_variable", x) for x in names if x not in kinds[kind]}
+            problems |= {(*time, "short_variable", x) for x in names if x in kinds[kind] and not kinds[kind][x][2]}
+    got = [tuple(r) for r in q.snapshot_pair_check(spark, folder).select(*TIME, "problem", "var_name").collect()]
+    assert len(got) == len(set(got)) and set(got) == problems
+    days = [31, 28, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31]
+    calendar = {f"train/{y:04d}-{m:02d}/colsim.{kind}.{y:04d}-{m:02d}-{d:02d}-{h * 3600:05d}.nc"
+                for y in range(3, 10) for m in range(1, 13) if y < 9 or m == 1
+                for d in range(1, days[m - 1] + 1) for h in range(24) for kind in needed()}
+    assert len(calendar) == 2 * 53_304
+    missing = [r["path"] for r in q.missing_snapshot_files(spark, folder).select("path").collect()]
+    assert len(missing) == len(set(missing)) and set(missing) == calendar - whole
+    return problems
+
+
+def test_unusable_snapshots_are_reported(spark, case):
+    check_reports(spark, case[0])
+
+
+def test_every_kind_of_unusable_snapshot(spark, tmp_path):
+    """Damage made up for the test: variables that are absent, cut short or null, and an absent file."""
+    rows = spark.read.parquet(data_dir("sf0.001") + "/snapshot_vars.parquet")
+    time = min(pairs(data_dir("sf0.001")))
+    here = F.array(*TIME) == F.array(*map(F.lit, time))
+    damaged = lambda name: here & (F.col("kind") == "mli") & (F.col("var_name") == name)
+    values = F.when(damaged("state_u"), F.slice("field_values", 1, 5)).when(~damaged("state_v"), F.col("field_values"))
+    changed = rows.where(~damaged("state_t")).withColumn("field_values", values)
+    for name, kept in (("variables", F.lit(True)), ("file", ~(here & (F.col("kind") == "mlo")))):
+        changed.where(kept).write.parquet(str(tmp_path / name / "snapshot_vars.parquet"))
+    absent = {(*time, "missing_variable", "state_t"), (*time, "short_variable", "state_u"), (*time, "short_variable", "state_v")}
+    assert absent <= check_reports(spark, str(tmp_path / "variables"))
+    assert absent | {(*time, "missing_mlo", None)} <= check_reports(spark, str(tmp_path / "file"))
+
+
 def test_snapshot_cells(spark, case, tmp_path):
     folder = case[0]
     got = {tuple(r[k] for k in (*TIME, "kind", "cell")): r["vars"] for r in q.snapshot_scan(spark, folder, str(tmp_path)).collect()}
