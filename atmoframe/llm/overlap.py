@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from atmoframe.llm.text import WORD_BYTES, slices
+from atmoframe.llm.text import SLICE_BYTES, WORD_BYTES, slices
 
 SCHEMA = ("doc_id bigint, n_words bigint, n_hit bigint, item_ids array<string>, "
           "spans array<struct<start:bigint,end:bigint>>")
 
-#: Bytes of item text in one automaton.  A larger benchmark is scanned for in several turns.
-BLOCK_BYTES = 4 << 20
+#: Bytes of item text in one automaton.  A larger benchmark is scanned for in several turns, each over this much text.
+BLOCK_BYTES, TURN_BYTES = 4 << 20, 64 << 20
 
 
 def words(text: str) -> list[bytes]:
@@ -24,34 +25,52 @@ def words(text: str) -> list[bytes]:
 
 
 class Windows:
-    """The automaton over all windows of some items, with the items and the number of words of each window."""
+    """The windows of some items, and an automaton that finds where a text may hold one.
+
+    An item's words are cut into pieces of half a window.  Wherever a window begins in its item, it holds a whole piece, so
+    the automaton needs the pieces alone: it is about as large as the items, not as all their overlapping windows.  What lies
+    around a piece in a text is then looked up among the windows.
+    """
 
     def __init__(self, items: list[tuple[str | None, str]], width: int) -> None:
         import ahocorasick
 
-        found: dict[str, tuple[int, set]] = {}
+        self.width, self.half = width, (width + 1) // 2
+        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        self.items: dict[bytes, frozenset | set] = {}
         for item, text in items:
-            w = words(text)
+            w, own = words(text), frozenset([item])
             for i in range(max(1, len(w) - width + 1) if w else 0):
-                window = w[i:i + width]
-                found.setdefault(f" {b' '.join(window).decode()} ", (len(window), set()))[1].add(item)
-        self.automaton = ahocorasick.Automaton()
-        for window, what in found.items():
-            self.automaton.add_word(window, what)
-        if found:
+                window = b" ".join(w[i:i + width])
+                known = self.items.setdefault(window, own)
+                if item not in known:
+                    if isinstance(known, frozenset):
+                        known = self.items[window] = set(known)
+                    known.add(item)
+            size = self.half if len(w) >= width else len(w)
+            for i in range(0, len(w) - size + 1, size or 1):
+                if size:
+                    self.automaton.add_word(f" {b' '.join(w[i:i + size]).decode()} ", size)
+        if self.items:
             self.automaton.make_automaton()
 
-    def search(self, text: str, n_words: int) -> tuple[np.ndarray, set] | None:
+    def search(self, text: list[bytes]) -> tuple[np.ndarray, set] | None:
         """Which words of a normalised text lie in a window, and the items of those windows."""
-        hits = list(self.automaton.iter(text)) if len(self.automaton) else []
-        if not hits:
+        plain = f" {b' '.join(text).decode()} "
+        pieces = np.array(list(self.automaton.iter(plain)) if self.items else [], np.int64).reshape(-1, 2)
+        if not len(pieces):
             return None
-        gaps = np.flatnonzero(np.frombuffer(text.encode("utf-32-le"), "<u4") == 32)
-        last = np.searchsorted(gaps, [end for end, _ in hits])
-        edges = np.zeros(n_words + 1, np.int64)
-        np.add.at(edges, last - [n for _, (n, _) in hits], 1)
-        np.add.at(edges, last, -1)
-        return np.cumsum(edges)[:-1] > 0, set().union(*{id(s): s for _, (_, s) in hits}.values())
+        size = pieces[:, 1]
+        start = np.searchsorted(np.flatnonzero(np.frombuffer(plain.encode("utf-32-le"), "<u4") == 32), pieces[:, 0]) - size
+        around = np.unique(start[size == self.half, None] - np.arange(self.width - self.half + 1))
+        around = around[(around >= 0) & (around <= len(text) - self.width)]
+        edges, found = np.zeros(len(text) + 1, np.int64), {}
+        for i, n in chain(zip(start.tolist(), size.tolist(), strict=True), zip(around.tolist(), repeat(self.width))):
+            if items := self.items.get(b" ".join(text[i:i + n])):
+                edges[i] += 1
+                edges[i + n] -= 1
+                found[id(items)] = items
+        return (np.cumsum(edges)[:-1] > 0, set().union(*found.values())) if found else None
 
 
 def original_spans(text: str, hit: np.ndarray) -> list[dict[str, int]]:
@@ -86,17 +105,16 @@ def find_items(docs: DataFrame, items: DataFrame, width: int = 10) -> DataFrame:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept: dict[int, Windows] = {}
-        for batch, texts in slices(batches):
+        for batch, texts in slices(batches, limit=SLICE_BYTES if len(blocks) < 2 else TURN_BYTES):
             rows = []
             split = [words(t) for t in texts.to_pylist()]
             hits, found = [None] * len(split), [set() for _ in split]
-            plain = [f" {b' '.join(w).decode()} " for w in split]
             for k, items_ in enumerate(blocks):
                 if k not in kept:
                     kept.clear()
                     kept[k] = Windows(items_.value, width)
-                for i, text in enumerate(plain):
-                    if got := kept[k].search(text, len(split[i])):
+                for i, text in enumerate(split):
+                    if got := kept[k].search(text):
                         hits[i] = got[0] if hits[i] is None else hits[i] | got[0]
                         found[i] |= got[1]
             for i, doc_id in enumerate(batch.column(0).to_pylist()):
