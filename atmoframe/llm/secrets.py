@@ -27,6 +27,9 @@ ASSIGNED = (r"""(?i)((?:passw(?:or)?d|passphrase|pwd|secret|token|key)[\w\-]{0,2
 #: Stands on both sides of a candidate while a text is cut; it is no character, so texts don't hold it.
 EDGE = "\uffff"
 
+#: Bytes of findings that may be sent to all tasks; more are joined by a shuffle.
+SENT_BYTES = 32 << 20
+
 #: Words that people build identifiers and paths from.
 DICTIONARY = ("account address admin api app archive article backup base blog build cache client config content copy data "
               "date default demo dev document download example export feed file final group home html http image index info "
@@ -67,6 +70,17 @@ def places(candidate: Column) -> Column:
         F.concat(F.lit(r"(?<![\p{L}\p{N}])"), quoted, F.lit(r"(?![\p{L}\p{N}])")))
 
 
+def places_of_any(secrets: Column) -> Column:
+    """A pattern for every place of some secrets, of which the longest come first, for one may hold another.
+
+    Secrets with the same first character are tried together, so a text with thousands of them is still searched quickly.
+    """
+    first = lambda secret: F.left(secret, F.lit(1))
+    return F.array_join(F.transform(F.array_distinct(F.transform(secrets, first)), lambda start: F.concat(
+        F.lit("(?=\\Q"), start, F.lit("\\E)(?:"),
+        F.array_join(F.transform(F.filter(secrets, lambda secret: first(secret) == start), places), "|"), F.lit(")"))), "|")
+
+
 def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     """Every place where a text holds a candidate: its start (from 0) and up to 40 characters before it.
 
@@ -165,17 +179,16 @@ def redact(docs: DataFrame, forest: RandomForestClassificationModel, path: str =
     spark, rows = docs.sparkSession, number_rows(docs)
     folder = new_folder(spark, "secrets")
     texts = rows.select(F.col("row").alias("doc_id"), "doc.text", F.col("doc")[path].alias("path"))
-    (scan(texts, forest, "path").where("is_secret").groupBy(F.col("doc_id").alias("row"))
-     .agg(F.collect_set("candidate").alias("secrets")).write.parquet(folder))
+    longest = F.array_sort(F.collect_set("candidate"), lambda a, b: F.length(b) - F.length(a))
+    (scan(texts, forest, "path").where("is_secret").groupBy(F.col("doc_id").alias("row")).agg(longest.alias("secrets"))
+     .select("row", places_of_any(F.col("secrets")).alias("places")).write.parquet(folder))
     found = spark.read.parquet(folder)
-    small = found.selectExpr("sum(size(secrets))").first()[0] or 0
-    joined = rows.join(F.broadcast(found) if small <= 500_000 else found, "row", "left")
-    # The longest first, for one secret may hold another.
-    longest = F.array_sort("secrets", lambda a, b: F.length(b) - F.length(a))
-    clean = F.regexp_replace("doc.text", F.array_join(F.transform(longest, places), "|"), F.lit(re.sub(r"([\\$])", r"\\\1", mark)))
-    text = F.when(F.col("secrets").isNull(), F.col("doc.text")).otherwise(clean)
+    small = (found.selectExpr("sum(octet_length(places) + 100)").first()[0] or 0) <= SENT_BYTES
+    joined = rows.join(F.broadcast(found) if small else found, "row", "left")
+    clean = F.regexp_replace("doc.text", F.col("places"), F.lit(re.sub(r"([\\$])", r"\\\1", mark)))
+    text = F.when(F.col("places").isNull(), F.col("doc.text")).otherwise(clean)
     columns = {c: F.col("doc")[c] for c in docs.columns} | {"text": text}
     if "n_chars" in docs.columns:
         n = F.length(text).cast(docs.schema["n_chars"].dataType)
-        columns["n_chars"] = F.when(F.col("secrets").isNull(), F.col("doc.n_chars")).otherwise(n)
+        columns["n_chars"] = F.when(F.col("places").isNull(), F.col("doc.n_chars")).otherwise(n)
     return joined.select(*[value.alias(c) for c, value in columns.items()])
