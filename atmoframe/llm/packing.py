@@ -59,8 +59,3 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 0, longest: int = 1024)
             ], ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, SCHEMA)
-
-
-def write_sequences(packed: DataFrame, folder: str) -> None:
-    """Write packed sequences as Parquet with one folder for each length, so a reader gets equal lengths."""
-    packed.write.partitionBy("length").parquet(folder)
