@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text worked on at a time; a longer single text is worked on alone.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 #: Lower-cased byte for each byte of a word (ASCII letters and digits, anything beyond ASCII); a space for the others.
 WORD_BYTES = bytes(
