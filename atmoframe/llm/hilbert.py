@@ -4,14 +4,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from atmoframe.workspace import new_folder
 
-#: Documents that the quantiles of strings are taken from.
-SAMPLE = 20_000
-
 
 def curve_index(cell: list[int], bits: int) -> int:
     """Position on the Hilbert curve of a cell with ``bits`` binary digits in each dimension."""
@@ -41,23 +38,41 @@ def curve_index(cell: list[int], bits: int) -> int:
     return index
 
 
+def string_quantiles(docs: DataFrame, column: str, shares: list[float]) -> list[str]:
+    """The different values at ``shares`` of all rows in ascending order of ``column``, without nulls.
+
+    Rows are counted by value first, so a value that most rows have is one row in the order.  The counts are stored in
+    order; those of whole parts tell which parts hold the quantiles, and only these are added up row by row.
+    """
+    spark, folder = docs.sparkSession, new_folder(docs.sparkSession, "values")
+    (docs.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+         .repartitionByRange("value").select("value", "n", F.spark_partition_id().alias("part")).write.parquet(folder))
+    counts = spark.read.schema("value string, n bigint, part int").parquet(folder)
+    sizes = sorted(counts.groupBy("part").agg(F.sum("n")).collect())  # one row for each part
+    total, before, ranks = sum(n for _, n in sizes), 0, []
+    for part, n in sizes:
+        ranks += [(part, r - before) for r in {math.ceil(s * total) for s in shares} if before < r <= before + n]
+        before += n
+    if not ranks:
+        return []
+    upto = F.sum("n").over(Window.partitionBy("part").orderBy("value"))
+    found = (counts.where(F.col("part").isin([p for p, _ in ranks])).withColumn("upto", upto)
+             .join(F.broadcast(spark.createDataFrame(ranks, "part int, rank bigint")), "part")
+             .where("rank > upto - n AND rank <= upto").select("value").distinct().collect())
+    return sorted((r["value"] for r in found), key=str.encode)  # UTF-8 keeps the order by which Spark compares strings
+
+
 def level_edges(docs: DataFrame, dimensions: list[str], levels: int) -> list[list]:
     """For each dimension the values that cut its documents into about equal ``levels``, in ascending order.
 
-    Strings are compared whole.  Their quantiles are those of about ``SAMPLE`` documents drawn by a hash, wherever there are more.
+    Every document counts, and strings are compared whole.
     """
     kinds, shares = dict(docs.dtypes), [i / levels for i in range(1, levels)]
     edges: dict[str, list] = {}
     if numbers := [d for d in dimensions if kinds[d] != "string"]:
         found = docs.agg(*[F.percentile_approx(F.col(d).cast("double"), shares, 1000).alias(f"e{i}") for i, d in enumerate(numbers)]).first()
         edges |= {d: sorted(set(cuts or [])) for d, cuts in zip(numbers, found, strict=True)}
-    if strings := [d for d in dimensions if kinds[d] == "string"]:
-        part = max(1, docs.count() // SAMPLE)
-        rows = docs.where(F.pmod(F.xxhash64("doc_id", *strings), F.lit(part)) == 0).select(*strings).collect()
-        for i, d in enumerate(strings):
-            # UTF-8 keeps the order of code points, by which Spark compares strings.
-            values = sorted((r[i] for r in rows if r[i] is not None), key=lambda x: x.encode())
-            edges[d] = sorted({values[math.ceil(s * len(values)) - 1] for s in shares} if values else set(), key=lambda x: x.encode())
+    edges |= {d: string_quantiles(docs, d, shares) for d in dimensions if kinds[d] == "string"}
     return [edges[d] for d in dimensions]
 
 

@@ -76,6 +76,11 @@ def test_shards_keep_sources_with_a_long_common_start_apart(spark):
     assert hilbert.level_edges(docs, ["source"], 8)[0] == sorted({r[2] for r in rows})[:-1]
 
 
+def test_string_levels_count_every_document(spark):
+    docs = spark.range(50_000).selectExpr("id AS doc_id", "lpad(CAST(id * 7919 % 50000 AS STRING), 5, '0') AS source", "IF(id % 4 = 0, NULL, 'é') AS lang")
+    assert hilbert.level_edges(docs.repartition(7), ["source", "lang"], 8) == [[f"{6250 * i - 1:05}" for i in range(1, 8)], ["é"]]
+
+
 @pytest.mark.parametrize("pool", [60, 4000], ids=["alike", "apart"])
 def test_blocks_are_compared_as_pair_by_pair(pool):
     draw = random.Random(pool)
