@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from atmoframe.operators.training_log import candidates
-from atmoframe.streaming.versions import latest_version, version_path, write_version
+from atmoframe.streaming.versions import FILES_PER_BATCH, latest_version, version_path, write_version
 
 EPOCH_LOG_SCHEMA = T.StructType([
     T.StructField("run", T.StringType()),
@@ -40,7 +40,7 @@ def running_best(stream: DataFrame) -> DataFrame:
 
 
 def follow_best_epochs(spark: SparkSession, landing: str, out_dir: str, checkpoint: str,
-                       files_per_batch: int = 1) -> DataFrame:
+                       files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Run the stream over everything landed so far and return the current best-epoch table."""
     stream = (spark.readStream.schema(EPOCH_LOG_SCHEMA)
               .option("maxFilesPerTrigger", files_per_batch).parquet(landing))

@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from atmoframe.workspace import join_path, list_folder
 
+#: Landed files that a micro-batch takes at most.  Every batch has a fixed cost for the caller, however small its files are.
+FILES_PER_BATCH = 1000
+
 
 def version_path(table: str, version: int) -> str:
     return join_path(table, f"v={version:010d}")
