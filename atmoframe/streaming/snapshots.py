@@ -34,6 +34,7 @@ from atmoframe.operators.scoring import LinearModel, linear_scores
 from atmoframe.operators.snapshots import TIME_KEYS, files, input_file_cells, latest_downloads, pair_problems, usable_files
 from atmoframe.plans.ingest import snapshot_examples
 from atmoframe.plans.predict import corrected_scores
+from atmoframe.streaming.versions import FILES_PER_BATCH
 from atmoframe.workspace import join_path
 
 SNAPSHOT_VARS_SCHEMA = T.StructType([
@@ -120,13 +121,13 @@ def _run(spark: SparkSession, landing: str, work_dir: str, table: str, checkpoin
 
 def run_snapshot_stream(spark: SparkSession, landing: str, work_dir: str, checkpoint: str,
                         stats: Statistics, weights: list[float], layout: Layout = DEFAULT_LAYOUT,
-                        files_per_batch: int = 1) -> str:
+                        files_per_batch: int = FILES_PER_BATCH) -> str:
     """Process everything landed so far; returns the example table folder."""
     return _run(spark, landing, work_dir, "examples", checkpoint, lambda raw: example_rows(raw, stats, weights, layout), files_per_batch)
 
 
 def run_prediction_stream(spark: SparkSession, landing: str, work_dir: str, checkpoint: str, stats: Statistics,
-                          model: LinearModel, layout: Layout = DEFAULT_LAYOUT, files_per_batch: int = 1) -> str:
+                          model: LinearModel, layout: Layout = DEFAULT_LAYOUT, files_per_batch: int = FILES_PER_BATCH) -> str:
     """Score the input files among everything landed so far; returns the prediction table folder."""
     return _run(spark, landing, work_dir, "predictions", checkpoint, lambda raw: prediction_rows(raw, stats, model, layout), files_per_batch)
 

@@ -12,14 +12,18 @@ from pyspark.sql import functions as F
 import brute
 from atmoframe import queries as q
 from atmoframe.layout import DEFAULT_LAYOUT as L
-from atmoframe.operators.network import network_scores, weights_from_layers
+from atmoframe.operators.network import initial_weights, network_scores, weights_from_layers
 from atmoframe.operators.repeats import repeated_inputs
 from atmoframe.operators.scaling import Statistics, input_half, target_half
 from atmoframe.operators.scoring import LinearModel
 from atmoframe.operators.snapshots import files, latest_downloads, usable_files
+from atmoframe.operators.training_log import best_model
 from atmoframe.plans.prepare import prepared
 from atmoframe.sources import csv_export, submission, tfrecord
-from atmoframe.streaming.snapshots import current_predictions, quarantined, run_prediction_stream
+from atmoframe.sources.tables import target_weights
+from atmoframe.streaming.epochs import follow_best_epochs
+from atmoframe.streaming.snapshots import (
+    current_examples, current_predictions, quarantined, run_prediction_stream, run_snapshot_stream)
 from atmoframe.workspace import new_folder
 from table_folders import data_dir
 
@@ -143,3 +147,21 @@ def test_incomplete_input_files_are_quarantined_until_they_land_whole(spark, tmp
         table = run_prediction_stream(spark, landing, str(tmp_path / "work"), str(tmp_path / "checkpoint"), stats, model)
         assert current_predictions(spark, table).count() == cells
         assert [r["status"] for r in quarantined(spark, table).collect()] == ([] if cells else ["incomplete_input"])
+
+
+def test_many_small_files_make_one_batch(spark, tmp_path):
+    log, landing, best = spark.read.parquet(data_dir("sf0.001") + "/epoch_log.parquet"), str(tmp_path / "log"), str(tmp_path / "best")
+    log.repartition(6).write.parquet(landing)
+    found = follow_best_epochs(spark, landing, best, str(tmp_path / "checkpoint"))
+    assert sorted(found.collect()) == sorted(best_model(log).collect())
+    assert len(glob.glob(best + "/v=*")) == 1
+
+
+def test_many_small_downloads_make_one_batch(spark, tmp_path):
+    folder, landing = data_dir("odd"), str(tmp_path / "landing")
+    spark.read.parquet(folder + "/snapshot_vars.parquet").repartition(6).write.parquet(landing)
+    stats = Statistics.from_table(q.stats_table(spark, folder, 7))
+    weights = target_weights(spark.read.parquet(folder + "/target_template.parquet"), L)
+    table = run_snapshot_stream(spark, landing, str(tmp_path / "work"), str(tmp_path / "checkpoint"), stats, weights)
+    assert current_examples(spark, table).count() == q.ingest_snapshots(spark, folder, 7).count()
+    assert len(glob.glob(str(tmp_path / "checkpoint/commits/[0-9]*"))) == 1
