@@ -1,8 +1,7 @@
 """Batch scoring, error metrics and a distributed ridge fit.
 
 Scoring crosses to Python once per Arrow batch: the model's weight matrix is
-broadcast once and loaded once per Python worker by
-``pyspark.ml.functions.predict_batch_udf``; each batch is one matrix product.
+broadcast once, and a batch is scored by matrix products over a thousand rows each.
 
 The fit never moves rows to the driver.  Tasks reduce their rows to triangular
 factors (see ``atmoframe.operators.least_squares``); only one factor, whose size
@@ -14,7 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.functions import predict_batch_udf
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -76,24 +75,30 @@ def linear_forward(x: np.ndarray, coef: np.ndarray, intercept: np.ndarray) -> np
     return out
 
 
+def score_rows(x: pa.Array, coef: np.ndarray, intercept: np.ndarray, step: int) -> pa.Array:
+    """The predictions for each list of inputs in ``x``, of which ``step`` at a time are held in double precision."""
+    out = np.empty((len(x), len(coef)))
+    for i in range(0, len(x), step):
+        rows = x.slice(i, step)
+        values = rows.flatten().to_numpy(zero_copy_only=False).astype(np.float64, copy=False)
+        out[i:i + step] = linear_forward(values.reshape(len(rows), coef.shape[1]), coef, intercept)
+    ends = np.arange(len(x) + 1, dtype=np.int32) * np.int32(len(coef))
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(out.ravel()))
+
+
 def linear_scores(df: DataFrame, model: LinearModel, x_col: str = "x", out_col: str = "pred",
-                  batch_size: int = 4096) -> DataFrame:
-    """Add ``out_col``: the model's predictions for every row, as ``array<double>``."""
+                  batch_size: int = 1024) -> DataFrame:
+    """Add ``out_col``: the model's predictions for every row, as ``array<double>``.
+
+    Inputs travel as they are stored and are widened ``batch_size`` rows at a time.
+    """
     spark = df.sparkSession
     shared = spark.sparkContext.broadcast((model.coef, model.intercept))
-    n_inputs = model.coef.shape[1]
-
-    def make_predict_fn():
-        coef, intercept = shared.value
-
-        def predict(x: np.ndarray) -> np.ndarray:
-            return linear_forward(x.astype(np.float64, copy=False), coef, intercept)
 
-        return predict
+    def score(x: pa.Array) -> pa.Array:
+        return score_rows(x, *shared.value, batch_size)
 
-    scorer = predict_batch_udf(make_predict_fn, return_type=T.ArrayType(T.DoubleType()),
-                               batch_size=batch_size, input_tensor_shapes=[[n_inputs]])
-    return df.withColumn(out_col, scorer(F.col(x_col).cast("array<double>")))
+    return df.withColumn(out_col, F.arrow_udf(score, T.ArrayType(T.DoubleType()))(F.col(x_col)))
 
 
 def squared_errors(pred: Column, y: Column) -> Column:
