@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Rows that are factored at a time.
-STEP = 4096
+STEP = 2048
 
 
 def _reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,8 +66,7 @@ def stack(factors: list[Factor]) -> Factor:
 def factors(rows: DataFrame, n_in: int, n_out: int, part: Column | None = None) -> dict[int, Factor]:
     """A factor for each number in ``part`` (0 without one) over the rows' ``x`` and ``y``; each has at most 1 + n_in + n_out rows."""
     width = 1 + n_in + n_out
-    found = rows.select((F.lit(0) if part is None else part).cast("long").alias("part"), F.array(F.lit(1.0)).alias("one"),
-                        F.col("x").cast("array<double>").alias("x"), F.col("y").cast("array<double>").alias("y"))
+    found = rows.select((F.lit(0) if part is None else part).cast("long").alias("part"), F.array(F.lit(1.0)).alias("one"), "x", "y")
     tasks = found.rdd.getNumPartitions()
     found = found.mapInArrow(_reduce, "part bigint, line array<double>")
     while tasks > 1:  # each task of a level reduces the factors of about 32 others
