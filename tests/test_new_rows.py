@@ -165,3 +165,9 @@ def test_many_small_downloads_make_one_batch(spark, tmp_path):
     table = run_snapshot_stream(spark, landing, str(tmp_path / "work"), str(tmp_path / "checkpoint"), stats, weights)
     assert current_examples(spark, table).count() == q.ingest_snapshots(spark, folder, 7).count()
     assert len(glob.glob(str(tmp_path / "checkpoint/commits/[0-9]*"))) == 1
+
+
+def test_network_tasks_follow_the_number_of_rows(spark):
+    rows = spark.range(1100).select(F.col("id").alias("row_no"), F.array_repeat(F.lit(0.5), 556).alias("x"))
+    plan = network_scores(rows, initial_weights(), key="row_no")._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression [xxhash64(row_no" in plan and "], 3" in plan
