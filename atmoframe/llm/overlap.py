@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain, repeat
 
 import numpy as np
@@ -82,6 +82,19 @@ def original_spans(text: str, hit: np.ndarray) -> list[dict[str, int]]:
     return [{"start": int(edge[2 * a]), "end": int(edge[2 * b - 1])} for a, b in runs.reshape(-1, 2)]
 
 
+def join_batches(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """The rows in batches of up to ``limit`` bytes; a larger batch stays as it is."""
+    held, size = [], 0
+    for batch in batches:
+        if held and size + batch.nbytes > limit:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+        held.append(batch)
+        size += batch.nbytes
+    if held:
+        yield pa.concat_batches(held)
+
+
 def find_items(docs: DataFrame, items: DataFrame, width: int = 10) -> DataFrame:
     """For each document, the words that lie in a window of ``width`` item words, the items and the text spans.
 
@@ -105,6 +118,8 @@ def find_items(docs: DataFrame, items: DataFrame, width: int = 10) -> DataFrame:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept: dict[int, Windows] = {}
+        if len(blocks) > 1:  # each turn builds its automata anew, so it takes as much text as it may
+            batches = join_batches(batches, TURN_BYTES)
         for batch, texts in slices(batches, limit=SLICE_BYTES if len(blocks) < 2 else TURN_BYTES):
             rows = []
             split = [words(t) for t in texts.to_pylist()]

@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -117,6 +118,13 @@ def test_benchmark_overlap(spark, documents):
     assert any(r.contaminated for r in got.values())
 
 
+def test_small_batches_are_joined_up_to_a_limit():
+    batches = [pa.RecordBatch.from_pydict({"text": ["x" * n]}) for n in (10, 20, 500, 30, 40, 50)]
+    joined = list(overlap.join_batches(batches, 150))
+    assert [[len(t) for t in b["text"].to_pylist()] for b in joined] == [[10, 20], [500], [30, 40, 50]]
+    assert list(overlap.join_batches([], 150)) == []
+
+
 def test_overlap_spans_point_into_the_original(spark, monkeypatch):
     monkeypatch.setattr(overlap, "BLOCK_BYTES", 1)  # an automaton for each item
     items = spark.createDataFrame([(1, "a b c d"), (2, "Café!"), (2, "Café!"), (3, None), (4, "..."), (None, "zz")], "item_id long, text string")
