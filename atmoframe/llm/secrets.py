@@ -156,7 +156,8 @@ def train(findings: DataFrame, trees: int = 30, depth: int = 7, seed: int = 5) -
     """A forest from labelled findings: candidate, before, path and secret (1 or 0)."""
     forest = RandomForestClassifier(featuresCol="_vector", labelCol="secret", numTrees=trees, maxDepth=depth, seed=seed,
                                     probabilityCol="_chances", predictionCol="_predicted", rawPredictionCol="_votes")
-    return forest.fit(_with_features(findings).select("_vector", "secret"))
+    # A copy lacks the training summary, whose session can't be sent to tasks once it has observed a query.
+    return forest.fit(_with_features(findings).select("_vector", "secret")).copy()
 
 
 def scan(docs: DataFrame, forest: RandomForestClassificationModel, path: str = "source", least: float = 0.5) -> DataFrame:
